@@ -200,7 +200,7 @@ def validate_submissions(priced: DataFrame, catalog: DataFrame) -> DataFrame:
         ).alias("over_recessive"),
     ).select(
         "submission_id", "product_id", "specimens", "rejected", "blank_id",
-        ~F.coalesce(F.col("_total") > 0, F.lit(False)).alias("no_total"), "too_many", "over_recessive",
+        (~F.coalesce(F.col("_total") > 0, F.lit(False))).alias("no_total"), "too_many", "over_recessive",
     )
 
 
@@ -263,11 +263,11 @@ def reconcile_item_totals(items: DataFrame, catalog: DataFrame, line_totals: Dat
     cat = broadcast_if_small(catalog.drop("price"))
     p = items.filter(F.col("panel").isNotNull() & (F.size("panel") > 0)).join(cat, "product_id", "left")
     prices = F.filter(F.transform("panel", lambda s: s["price"]), lambda x: x.isNotNull())
-    panel_sum = F.when(F.size(prices) > 0, F.aggregate(prices, F.lit(0).cast("decimal(22,2)"), lambda a, b: a + b))
+    panel_sum = F.when(F.size(prices) > 0, F.aggregate(prices, F.lit(0).cast("decimal(22,2)"), lambda a, b: (a + b).cast("decimal(22,2)")))
     charged = F.transform("panel", lambda s: charged_price(F.size(F.coalesce(s["tests"], F.array())).cast("int")))
     expected = F.when(
         F.forall(charged, lambda x: x.isNotNull()),
-        F.aggregate(charged, F.lit(0).cast("decimal(22,2)"), lambda a, b: a + b),
+        F.aggregate(charged, F.lit(0).cast("decimal(22,2)"), lambda a, b: (a + b).cast("decimal(22,2)")),
     )
     with_sums = p.join(line_totals, "item_id", "left").select(
         "item_id", "product_id", F.col("stored").try_cast(MONEY).alias("stored"),

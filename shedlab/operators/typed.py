@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shedlab import config as C
-from shedlab.functions.phpserial import decode_batches
+from shedlab.functions.phpserial import arrow_type, decode_batches
 from shedlab.functions.text import int_or_null
 from shedlab.schemas import CALC, PANEL
 from shedlab.sources.store import OrderStore
@@ -79,8 +79,9 @@ DECODED_SCHEMA = (
 def decode_payloads(line_items: DataFrame) -> DataFrame:
     """Decode the serialised panel and calculator strings into typed nested
     columns, in Arrow batches; malformed values give null and an error flag."""
+    panel_t, calc_t = arrow_type(PANEL), arrow_type(CALC)
     return line_items.select("item_id", "panel_raw", "calc_raw").mapInArrow(
-        lambda batches: decode_batches(batches, "item_id", "panel_raw", "calc_raw"), DECODED_SCHEMA
+        lambda batches: decode_batches(batches, "item_id", "panel_raw", "calc_raw", panel_t, calc_t), DECODED_SCHEMA
     )
 
 

@@ -1,0 +1,53 @@
+"""Published store snapshots: six tables written, then a marker.
+
+A migration writes posts, postmeta, order_items, order_itemmeta and the two
+ID maps into a new snapshot folder, and only after all six are complete
+appends a one-row marker naming it.  Readers take the newest marked
+snapshot, so a run that fails halfway is never seen.  Nothing is
+overwritten, so no path is written while it is read.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shedlab.sources.store import OrderStore, read_store, write_store
+
+MARKERS = "_published"
+
+
+def publish(store: OrderStore, post_map: DataFrame, item_map: DataFrame, root: str) -> str:
+    """Write a snapshot under ``root`` and mark it published; returns its folder."""
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    folder = os.path.join(root, f"snapshot-{run}")
+    write_store(store, folder)
+    post_map.write.mode("errorifexists").parquet(os.path.join(folder, "post_map.parquet"))
+    item_map.write.mode("errorifexists").parquet(os.path.join(folder, "item_map.parquet"))
+    spark = store.posts.sparkSession
+    spark.createDataFrame([(run, folder)], "run string, folder string").write.mode("append").parquet(
+        os.path.join(root, MARKERS)
+    )
+    return folder
+
+
+def latest(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest published snapshot under ``root``, if any."""
+    try:
+        marks = spark.read.parquet(os.path.join(root, MARKERS))
+    except Exception:  # no marker table yet
+        return None
+    row = marks.orderBy(F.col("run").desc()).select("folder").first()
+    return row.folder if row else None
+
+
+def read_snapshot(spark: SparkSession, folder: str) -> tuple[OrderStore, DataFrame, DataFrame]:
+    return (
+        read_store(spark, folder),
+        spark.read.parquet(os.path.join(folder, "post_map.parquet")),
+        spark.read.parquet(os.path.join(folder, "item_map.parquet")),
+    )
