@@ -313,11 +313,9 @@ def allocate_legacy_prices(texts: DataFrame, key: str = "cart_key") -> DataFrame
         (F.col("_amount") / F.size("_items")).alias("share"),
     )
     first_label = F.coalesce(*[F.when(F.col("item").contains(lbl), F.lit(lbl)) for lbl in C.TEST_LABELS])
+    without_label = F.regexp_replace("item", "|".join(C.TEST_LABELS), "")
     shared = shared.withColumn(
-        "test",
-        F.when(F.col("item_pos") == 0, php_trim(F.coalesce(
-            F.regexp_replace("item", "|".join(["Select Test", "Add Secondary Test For Same Shed", "Pick 3 Tests"]), ""),
-            F.lit("")))).otherwise(F.col("item")),
+        "test", php_trim(F.btrim(php_trim(without_label), F.lit("()")))
     ).withColumn("label", F.when(F.col("item_pos") == 0, first_label))
     plain = t.filter(~priced).select(
         key, "specimen_no", "identifier", "line_pos", F.lit(0).alias("item_pos"), F.col("line").alias("item"),
