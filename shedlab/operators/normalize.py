@@ -15,9 +15,10 @@ the size of one stored payload.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shedlab import config as C
@@ -30,6 +31,7 @@ from shedlab.functions.text import (
     strip_trailing_number,
 )
 from shedlab.operators.typed import decoded_line_items, has_calc, has_panel
+from shedlab.session import cut_lineage
 from shedlab.sources.store import OrderStore
 
 SECONDARY_LABELS = (C.SECONDARY_TEST_LABEL, C.PICK3_TEST_LABEL)
@@ -77,13 +79,16 @@ def form_rows(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
 AMOUNT_PATTERN = r"\(\$(\d+\.\d{2})\)"
 
 
+def row_amount(value) -> Column:
+    """Sum of the '($d.dd)' amounts written in one value (thousands separators do not match)."""
+    amounts = F.transform(F.regexp_extract_all(value, F.lit(AMOUNT_PATTERN), F.lit(1)), lambda a: a.try_cast("decimal(20,2)"))
+    return F.aggregate(amounts, F.lit(0).cast("decimal(20,2)"), lambda acc, a: (acc + F.coalesce(a, F.lit(0))).cast("decimal(20,2)"))
+
+
 def form_totals(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
     """Per form item, the sum of every '($d.dd)' amount in its form rows."""
     form_items = items.filter("has_form_history").select("item_id")
-    amounts = form_rows(items, itemmeta).select(
-        "item_id", F.explode(F.regexp_extract_all(F.col("value"), F.lit(AMOUNT_PATTERN), F.lit(1))).alias("amount")
-    )
-    sums = amounts.groupBy("item_id").agg(F.sum(F.col("amount").try_cast("decimal(20,2)")).alias("total"))
+    sums = form_rows(items, itemmeta).groupBy("item_id").agg(F.sum(row_amount(F.col("value"))).alias("total"))
     return form_items.join(sums, "item_id", "left").select(
         "item_id", F.coalesce(F.col("total"), F.lit(0)).try_cast("decimal(12,2)").alias("form_total")
     )
@@ -93,7 +98,11 @@ def upgrade_form_items(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
     """Calculator rows built from form history for items that have no
     calculator holding product_id or calc_data.  Rows regroup under the latest
     identifier (compared untrimmed, '' before any), groups in first-seen
-    order; entry 0 is the header row."""
+    order; entry 0 is the header row; the total sums every form amount.
+
+    One pass of windows over the item's form rows: the marker is carried
+    forward, each group's first row places the group, and the amounts are
+    summed over the item, so nothing is aggregated and joined back."""
     calc_holds = F.col("calc").isNotNull() & (
         F.col("calc.product_id").isNotNull() | F.col("calc.calc_data").isNotNull()
     )
@@ -106,24 +115,26 @@ def upgrade_form_items(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
     grouped = rows.withColumn(
         "grp", F.coalesce(F.last(marker, ignorenulls=True).over(by_item.rowsBetween(Window.unboundedPreceding, 0)), F.lit(""))
     ).withColumn("grp_first", F.min("meta_id").over(Window.partitionBy("item_id", "grp")))
-    kept = grouped.filter(F.col("label") != C.FORM_DROPPED_LABEL).select(
-        "item_id", "meta_id", "grp_first",
+    body = grouped.select(
+        "item_id", "meta_id", "grp_first", F.lit(1).alias("part"),
         F.when(F.col("label") == C.FORM_OLD_SECONDARY_LABEL, F.lit(C.SECONDARY_TEST_LABEL))
         .otherwise(F.col("label")).alias("label"),
-        "value",
+        "value", row_amount(F.col("value")).alias("amount"),
+        (F.col("label") == C.FORM_DROPPED_LABEL).alias("dropped"),
+    )
+    header = targets.select(
+        "item_id", F.lit(None).cast("bigint").alias("meta_id"), F.lit(None).cast("bigint").alias("grp_first"),
+        F.lit(0).alias("part"), F.lit(C.HEADER_LABEL).alias("label"), F.lit("").alias("value"),
+        F.lit(0).cast("decimal(20,2)").alias("amount"), F.lit(False).alias("dropped"),
     )
-    numbered = kept.withColumn(
-        "entry_pos", F.row_number().over(Window.partitionBy("item_id").orderBy("grp_first", "meta_id"))
-    ).select("item_id", "entry_pos", "label", "value")
-    header = targets.select("item_id", F.lit(0).alias("entry_pos"), F.lit(C.HEADER_LABEL).alias("label"), F.lit("").alias("value"))
-    totals = form_totals(items, itemmeta)
-    return (
-        header.unionByName(numbered)
-        .join(targets, "item_id")
-        .join(totals, "item_id", "left")
-        .select("item_id", F.col("entry_pos").cast("int"), "label", "value", "product_id",
-                F.col("form_total").alias("ccb_total"))
+    both = header.unionByName(body).withColumn(
+        "ccb_total", F.sum("amount").over(Window.partitionBy("item_id")).try_cast("decimal(12,2)")
+    ).filter(~F.col("dropped"))
+    numbered = both.withColumn(
+        "entry_pos",
+        (F.row_number().over(Window.partitionBy("item_id").orderBy("part", "grp_first", "meta_id")) - 1).cast("int"),
     )
+    return numbered.join(targets, "item_id").select("item_id", "entry_pos", "label", "value", "product_id", "ccb_total")
 
 
 # ---------------------------------------------------------------- legacy
@@ -237,16 +248,38 @@ def specimen_attributes(grouped: DataFrame, omit=(C.COMMENT_LABEL,)) -> DataFram
 
 # ---------------------------------------------------------------- one model
 
-@dataclass
+MATERIALIZERS = {
+    None: lambda df: df,
+    # Kept in executor memory and disk for the job; lost blocks are recomputed.
+    "persist": lambda df: df.persist(StorageLevel.MEMORY_AND_DISK),
+    # Written to the shared checkpoint folder; lineage is cut.
+    "checkpoint": cut_lineage,
+}
+
+
 class Normalized:
-    """Lazily built views shared by the jobs over one store."""
+    """Views shared by the jobs over one store.
+
+    The decoded line items and the grouped legacy rows feed every specimen
+    and test table, so each is materialised once (``checkpoint`` into the
+    shared checkpoint folder, keeping its partitioning by item) the first
+    time it is needed."""
+
+    def __init__(self, store: OrderStore, materialize: str | None = "persist"):
+        self.store = store
+        self._keep = MATERIALIZERS[materialize]
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return self._keep(decoded_line_items(self.store))
 
-    store: OrderStore
+    @cached_property
+    def entries(self) -> DataFrame:
+        return legacy_entries(self.items, self.store.itemmeta)
 
-    def __post_init__(self):
-        self.items = decoded_line_items(self.store)
-        self.entries = legacy_entries(self.items, self.store.itemmeta)
-        self.grouped = group_legacy_specimens(self.entries)
+    @cached_property
+    def grouped(self) -> DataFrame:
+        return self._keep(group_legacy_specimens(self.entries))
 
     def panel_tests(self) -> DataFrame:
         return panel_tests(self.items)

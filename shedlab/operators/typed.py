@@ -49,18 +49,35 @@ def read_typed_orders(store: OrderStore) -> DataFrame:
     )
 
 
-def read_typed_line_items(store: OrderStore) -> DataFrame:
-    """One row per line item with its product and raw request payloads."""
-    items = store.items.filter(F.col("order_item_type") == "line_item").select(
-        F.col("order_item_id").alias("item_id"), "order_id", F.col("order_item_name").alias("name")
-    )
+def _line_item_meta(store: OrderStore, spread: bool = False) -> DataFrame:
+    """Per item: product, raw panel and calculator strings, form-history flag.
+
+    With ``spread`` the rows are hash-partitioned by item into the session's
+    shuffle-partition count explicitly, which adaptive execution keeps as is:
+    the Python decoding that follows then runs in that many tasks even when
+    the payloads are few megabytes."""
     meta = store.itemmeta.filter(F.col("meta_key").isin(C.PRODUCT_KEY, C.PANEL_KEY, C.CALC_KEY, C.FORM_HISTORY_KEY))
-    wide = meta.groupBy("order_item_id").agg(
+    if spread:
+        n = int(meta.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        meta = meta.repartition(n, "order_item_id")
+    return meta.groupBy("order_item_id").agg(
         F.min_by("meta_value", F.when(F.col("meta_key") == C.PRODUCT_KEY, F.col("meta_id"))).alias("product_raw"),
         F.min_by("meta_value", F.when(F.col("meta_key") == C.PANEL_KEY, F.col("meta_id"))).alias("panel_raw"),
         F.min_by("meta_value", F.when(F.col("meta_key") == C.CALC_KEY, F.col("meta_id"))).alias("calc_raw"),
         F.max(F.col("meta_key") == C.FORM_HISTORY_KEY).alias("has_form_history"),
     )
+
+
+def _line_items(store: OrderStore) -> DataFrame:
+    return store.items.filter(F.col("order_item_type") == "line_item").select(
+        F.col("order_item_id").alias("item_id"), "order_id", F.col("order_item_name").alias("name")
+    )
+
+
+def read_typed_line_items(store: OrderStore) -> DataFrame:
+    """One row per line item with its product and raw request payloads."""
+    items = _line_items(store)
+    wide = _line_item_meta(store)
     joined = items.join(wide, items.item_id == wide.order_item_id, "left")
     return joined.select(
         "item_id", "order_id", "name",
@@ -76,21 +93,40 @@ DECODED_SCHEMA = (
 )
 
 
-def decode_payloads(line_items: DataFrame) -> DataFrame:
-    """Decode the serialised panel and calculator strings into typed nested
-    columns, in Arrow batches; malformed values give null and an error flag."""
+def _decode(rows: DataFrame, key: str) -> DataFrame:
     panel_t, calc_t = arrow_type(PANEL), arrow_type(CALC)
-    return line_items.select("item_id", "panel_raw", "calc_raw").mapInArrow(
+    return rows.select(F.col(key).alias("item_id"), "panel_raw", "calc_raw").mapInArrow(
         lambda batches: decode_batches(batches, "item_id", "panel_raw", "calc_raw", panel_t, calc_t), DECODED_SCHEMA
     )
 
 
+def decode_payloads(line_items: DataFrame) -> DataFrame:
+    """Decode the serialised panel and calculator strings into typed nested
+    columns, in Arrow batches; malformed values give null and an error flag."""
+    return _decode(line_items, "item_id")
+
+
 def decoded_line_items(store: OrderStore) -> DataFrame:
-    """Typed line items joined with their decoded payloads, hash-partitioned
-    by item so that every later per-item step reuses one shuffle."""
-    items = read_typed_line_items(store)
-    decoded = decode_payloads(items)
-    return items.drop("panel_raw", "calc_raw").join(decoded, "item_id").repartition("item_id")
+    """Typed line items with their decoded payloads, hash-partitioned by item
+    so that every later per-item step reuses one shuffle.
+
+    Payloads are decoded right after the per-item meta aggregation, whose
+    output is already spread over the shuffle partitions, so decoding runs
+    in parallel however the input files are split."""
+    meta = _line_item_meta(store, spread=True)
+    decoded = _decode(meta.filter(F.col("panel_raw").isNotNull() | F.col("calc_raw").isNotNull()), "order_item_id")
+    flags = meta.select(
+        F.col("order_item_id").alias("item_id"), int_or_null("product_raw").alias("product_id"),
+        F.coalesce("has_form_history", F.lit(False)).alias("has_form_history"),
+    )
+    items = _line_items(store).join(flags, "item_id", "left").join(decoded, "item_id", "left")
+    return items.select(
+        "item_id", "order_id", "name", "product_id",
+        F.coalesce("has_form_history", F.lit(False)).alias("has_form_history"),
+        "panel", "calc",
+        F.coalesce("panel_error", F.lit(False)).alias("panel_error"),
+        F.coalesce("calc_error", F.lit(False)).alias("calc_error"),
+    ).repartition("item_id")
 
 
 def has_panel(c: str = "panel"):

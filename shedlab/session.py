@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,9 +47,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so a lost executor
-    recomputes from there rather than from the start of the plan."""
+    recomputes from there rather than from the start of the plan.
+
+    The rows are persisted first: writing a checkpoint otherwise computes
+    the plan a second time.  The checkpointed result keeps the partitioning
+    of ``df``."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def _counter():
