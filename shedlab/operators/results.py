@@ -113,27 +113,15 @@ def result_meta_key(kind, specimen_no, slot):
 
 
 def results_into_itemmeta(itemmeta: DataFrame, imported: DataFrame) -> DataFrame:
-    """Item meta with uploaded results written back: the row the shop reads
-    (lowest meta_id) takes the new value, a missing key gets a new row with a
-    fresh meta_id after the table's maximum."""
-    uploads = imported.filter(F.col("source") == "upload")
-    cur = current_results(itemmeta).select(*RESULT_KEY, F.col("meta_id").alias("target_id"))
-    targeted = uploads.join(cur, RESULT_KEY, "left")
-    updates = targeted.filter(F.col("target_id").isNotNull()).select("target_id", F.col("result").alias("new_value"))
-    updated = itemmeta.join(updates, itemmeta.meta_id == updates.target_id, "left").select(
-        "meta_id", "order_item_id", "meta_key",
-        F.when(F.col("target_id").isNotNull(), F.col("new_value")).otherwise(F.col("meta_value")).alias("meta_value"),
-    )
-    top = itemmeta.agg(F.coalesce(F.max("meta_id"), F.lit(0)).alias("top"))
-    inserts = dense_number(
-        targeted.filter(F.col("target_id").isNull()), RESULT_KEY, id_bucket("item_id"), "rank"
-    ).crossJoin(F.broadcast(top)).select(
-        (F.col("top") + F.col("rank")).alias("meta_id"),
+    """Item meta with uploaded results written back under their result keys."""
+    from shedlab.operators.typed import set_item_meta
+
+    uploads = imported.filter(F.col("source") == "upload").select(
         F.col("item_id").alias("order_item_id"),
         result_meta_key(F.col("kind"), F.col("specimen_no"), F.col("slot")).alias("meta_key"),
         F.col("result").alias("meta_value"),
     )
-    return updated.unionByName(inserts)
+    return set_item_meta(itemmeta, uploads)
 
 
 # ---------------------------------------------------------------- status

@@ -153,3 +153,39 @@ def specimen_display_meta(itemmeta: DataFrame) -> DataFrame:
     )
     flagged = itemmeta.filter(key == "Snake #1 ID").select("order_item_id")
     return shown.join(flagged, "order_item_id", "left_semi")
+
+
+def set_item_meta(itemmeta: DataFrame, updates: DataFrame) -> DataFrame:
+    """Item meta with ``updates`` (order_item_id, meta_key, meta_value) set:
+    the row the shop reads for a key (lowest meta_id) takes the new value; a
+    key the item lacks gets a new row, numbered after the table's maximum."""
+    from shedlab.operators.ordered import dense_number, id_bucket
+
+    ups = updates.dropDuplicates(["order_item_id", "meta_key"])
+    current = itemmeta.groupBy("order_item_id", "meta_key").agg(F.min("meta_id").alias("target_id"))
+    targeted = ups.join(current, ["order_item_id", "meta_key"], "left")
+    changes = targeted.filter(F.col("target_id").isNotNull()).select(
+        F.col("target_id").alias("meta_id"), F.col("meta_value").alias("new_value"), F.lit(True).alias("hit")
+    )
+    updated = itemmeta.join(changes, "meta_id", "left").select(
+        "meta_id", "order_item_id", "meta_key",
+        F.when(F.col("hit"), F.col("new_value")).otherwise(F.col("meta_value")).alias("meta_value"),
+    )
+    top = itemmeta.agg(F.coalesce(F.max("meta_id"), F.lit(0)).cast("bigint").alias("top"))
+    inserts = dense_number(
+        targeted.filter(F.col("target_id").isNull()), ["order_item_id", "meta_key"], id_bucket("order_item_id"), "rank"
+    ).crossJoin(F.broadcast(top)).select(
+        (F.col("top") + F.col("rank")).alias("meta_id"), "order_item_id", "meta_key", "meta_value"
+    )
+    return updated.unionByName(inserts)
+
+
+def serialized_payloads(df: DataFrame, columns: list[str], kind: str) -> DataFrame:
+    """(item_id, *columns) with panel (``kind='panel'``) or calculator structs
+    turned back into PHP-serialised strings, in Arrow batches."""
+    from shedlab.functions.phpserial import serialize_batches
+
+    schema = ", ".join(["item_id bigint"] + [f"{c} string" for c in columns])
+    return df.select("item_id", *columns).mapInArrow(
+        lambda batches: serialize_batches(batches, "item_id", columns, kind), schema
+    )

@@ -9,6 +9,7 @@ from shedlab.operators import exports as X
 from shedlab.operators import normalize as N
 from shedlab.operators import results as R
 from shedlab.operators import typed
+from shedlab.plans.outputs import output_folder, write_and_read
 from shedlab.sources.store import read_store, read_table
 
 
@@ -43,7 +44,12 @@ def mutation_sheet_export(spark: SparkSession, base: str) -> DataFrame:
     orders = typed.read_typed_orders(store)
     items = X.orders_with_products(X.filter_orders(orders), norm.items.select("item_id", "order_id", "product_id"))
     specimens = norm.specimens().join(items.select("item_id"), "item_id", "left_semi")
-    return X.mutation_sheet_long(orders, items, specimens, norm.panel_tests(), norm.legacy_tests("sheet"))
+    long = write_and_read(
+        X.mutation_sheet_long(orders, items, specimens, norm.panel_tests(), norm.legacy_tests("sheet")),
+        "mutation_sheet_long", folder := output_folder(orders, "mutation-sheet"),
+    )
+    X.write_mutation_sheet(long, folder)
+    return long
 
 
 def _labels(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,8 @@ from shedlab.operators import migration as M
 from shedlab.session import cut_lineage, scratch_path
 from shedlab.sources import snapshots
 from shedlab.sources.dump import load_dump, staged_records
-from shedlab.sources.store import OrderStore, read_store, read_table
+from shedlab.plans.outputs import write_and_read
+from shedlab.sources.store import OrderStore, read_store, read_table, write_store
 
 
 def staged_store(spark: SparkSession, base: str) -> OrderStore:
@@ -30,8 +31,12 @@ def _run(spark: SparkSession, base: str) -> M.MigrationResult:
 
 
 def load_order_dump(spark: SparkSession, base: str) -> DataFrame:
-    """The dump's four staged tables as one record list."""
-    return staged_records(load_dump(read_table(spark, base, "dump_lines")))
+    """Write the dump's four staged tables with the store schemas and list
+    their records."""
+    staged = load_dump(read_table(spark, base, "dump_lines"))
+    folder = scratch_path(spark, "staged-dump")
+    write_store(staged, folder)
+    return staged_records(read_store(spark, folder))
 
 
 def new_orders_since_mark(spark: SparkSession, base: str) -> DataFrame:
@@ -67,10 +72,13 @@ def allocate_item_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def insert_posts(spark: SparkSession, base: str) -> DataFrame:
-    """Posts appended under their new IDs."""
-    return _run(spark, base).inserted_posts.select(
-        "ID", "old_id", "post_parent", "post_type", "post_status", "post_date_gmt", "guid"
-    )
+    """Append the newly allocated posts, all 23 columns, to a new posts
+    table and list them."""
+    result = _run(spark, base)
+    inserted = write_and_read(result.inserted_posts, "inserted_posts", folder := scratch_path(spark, "insert-posts"))
+    write_and_read(result.store.posts.limit(0).unionByName(read_store(spark, base).posts).unionByName(
+        inserted.drop("old_id")), "posts", folder)
+    return inserted.select("ID", "old_id", "post_parent", "post_type", "post_status", "post_date_gmt", "guid")
 
 
 def insert_children(spark: SparkSession, base: str) -> DataFrame:
