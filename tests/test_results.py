@@ -91,3 +91,43 @@ def test_debounce_keeps_last_of_each_burst(spark):
     got = sorted((r.item_id, r.seq, r.result, r.edits) for r in R.debounce_edits(edits).collect())
     # 900 and 1200 are exactly one gap apart, so they share a burst.
     assert got == [(5, 2, "B", 2), (5, 4, "D", 2), (6, 5, "E", 1)]
+
+
+def replay(edits, stored):
+    """Apply the feed one edit at a time."""
+    state = dict(stored)
+    wrote, outcomes = {}, {}
+    for e in sorted({e.seq: e for e in edits}.values(), key=lambda e: e.seq):
+        k = (e.item_id, e.kind, e.specimen_no, e.slot)
+        cur = state.get(k)
+        if e.result != "":
+            if cur == e.result:
+                outcomes[e.seq] = "unchanged"
+            else:
+                outcomes[e.seq] = "written"
+                state[k] = e.result
+                wrote[k] = e.seq
+        elif e.item_id <= 0:
+            outcomes[e.seq] = "invalid"
+        elif cur not in (None, ""):
+            outcomes[e.seq] = "deleted"
+            del state[k]
+            wrote.pop(k, None)
+        else:
+            outcomes[e.seq] = "nothing_to_delete"
+    return outcomes, {k: (v, wrote.get(k)) for k, v in state.items()}
+
+
+def test_edit_feed_matches_replay_on_tables(spark, data_dir):
+    import os
+
+    from shedlab.sources.store import read_store, read_table
+
+    base = os.path.join(data_dir, "sf0.001")
+    stored = R.current_results(read_store(spark, base).itemmeta)
+    edits = read_table(spark, base, "result_edits")
+    start = {(r.item_id, r.kind, r.specimen_no, r.slot): r.result for r in stored.collect()}
+    outcomes, final = replay(edits.collect(), start)
+    assert {r.seq: r.outcome for r in R.edit_outcomes(edits, stored).collect()} == outcomes
+    got = {(r.item_id, r.kind, r.specimen_no, r.slot): (r.result, r.last_seq) for r in R.apply_result_edits(edits, stored).collect()}
+    assert got == final
