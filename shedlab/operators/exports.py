@@ -54,15 +54,12 @@ def customer_directory(users: DataFrame) -> DataFrame:
         F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")),
         F.lit(" ("), F.coalesce("email", F.lit("")), F.lit(")"),
     )
-    # Binary string order with nulls first: a null name sorts before every
-    # string; the bucket is the name's first byte so numbering spreads over tasks.
+    # Binary string order with nulls first, ties by user ID; range buckets
+    # keep a common first name from landing in one task.
     key = customers.withColumn("_name_null", F.col("first_name").isNotNull().cast("int")).withColumn(
         "_name_bin", F.col("first_name").cast("binary")
     )
-    bucket = F.when(F.col("first_name").isNull(), F.lit(-1)).otherwise(
-        F.coalesce(F.ascii(F.col("first_name")), F.lit(0))
-    )
-    numbered = dense_number(key, ["_name_null", "_name_bin", "user_id"], bucket, "sort_pos")
+    numbered = dense_number(key, ["_name_null", "_name_bin", "user_id"], None, "sort_pos")
     return numbered.select("user_id", label.alias("label"), F.col("sort_pos").cast("int"))
 
 

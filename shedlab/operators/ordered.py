@@ -85,16 +85,24 @@ def carry_last(
     )
 
 
-def dense_number(df: DataFrame, order: Sequence[str], bucket: Column, out: str, start: Column | int = 1) -> DataFrame:
+def dense_number(df: DataFrame, order: Sequence[str], bucket: Column | None, out: str,
+                 start: Column | int = 1) -> DataFrame:
     """Number all rows ``start, start + 1, ...`` without gaps in ``order``.
 
     ``bucket`` must be non-decreasing in ``order`` (for example the leading
     key divided by a constant).  Rows are counted per bucket, the counts are
     summed over the small bucket table, and ``row_number`` runs inside each
-    bucket, so no task ever holds more than one bucket.
+    bucket, so no task ever holds more than one bucket.  With no natural
+    bucket (``None``), rows are range-partitioned on ``order`` (boundaries
+    from a sample, so partitions are balanced when ``order`` is unique) and
+    the partition is the bucket.
     """
     order = _cols(order)
-    b = df.withColumn(BUCKET, bucket)
+    if bucket is None:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        b = df.repartitionByRange(n, *order).withColumn(BUCKET, F.spark_partition_id())
+    else:
+        b = df.withColumn(BUCKET, bucket)
     local = b.withColumn("__rn", F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order)))
     counts = b.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(

@@ -15,10 +15,13 @@ from shedlab.sources.store import OrderStore, read_store, read_table, write_stor
 
 
 def staged_store(spark: SparkSession, base: str) -> OrderStore:
-    """The dump's staged tables, materialised once in the checkpoint folder
-    (the staging tables every later step joins against)."""
-    staged = load_dump(read_table(spark, base, "dump_lines"))
-    return OrderStore(*[cut_lineage(df) for df in staged.tables().values()])
+    """The dump's staged tables, written once into a fresh folder of the
+    checkpoint area (the staging tables every later step joins against)."""
+    folder = scratch_path(spark, "staging")
+    staged = load_dump(read_table(spark, base, "dump_lines"),
+                       keep=lambda df: write_and_read(df, "dump_tuples", folder))
+    write_store(staged, folder)
+    return read_store(spark, folder)
 
 
 def _inputs(spark: SparkSession, base: str):
@@ -33,10 +36,7 @@ def _run(spark: SparkSession, base: str) -> M.MigrationResult:
 def load_order_dump(spark: SparkSession, base: str) -> DataFrame:
     """Write the dump's four staged tables with the store schemas and list
     their records."""
-    staged = load_dump(read_table(spark, base, "dump_lines"))
-    folder = scratch_path(spark, "staged-dump")
-    write_store(staged, folder)
-    return staged_records(read_store(spark, folder))
+    return staged_records(staged_store(spark, base))
 
 
 def new_orders_since_mark(spark: SparkSession, base: str) -> DataFrame:

@@ -103,12 +103,18 @@ def _typed_fields(table: str) -> list:
     return out
 
 
-def load_dump(lines: DataFrame) -> OrderStore:
+def load_dump(lines: DataFrame, keep=None) -> OrderStore:
     """The four staged tables of a dump, typed with the store schemas; for a
-    repeated key the first row loaded wins."""
+    repeated key the first row loaded wins.
+
+    ``keep`` materialises the parsed tuples once (for example
+    ``session.cut_lineage`` or a written table) so the four tables do not
+    each parse the dump again."""
     routes = route_files(lines)
     tuples = insert_tuples(lines).join(F.broadcast(routes), "file_name")
     tuples = tuples.filter(F.col("error").isNull())
+    if keep is not None:
+        tuples = keep(tuples)
     tables = {}
     for table, schema in STORE_SCHEMAS.items():
         key = STORE_KEYS[table]

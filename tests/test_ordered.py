@@ -37,6 +37,14 @@ def test_dense_number_is_gap_free(spark, keys, start):
     assert got == {k: start + i for i, k in enumerate(sorted(keys))}
 
 
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 10**6)), min_size=1, max_size=80, unique=True))
+def test_dense_number_with_range_buckets(spark, keys):
+    df = spark.createDataFrame(keys, "a int, b long")
+    got = {(r.a, r.b): r.n for r in dense_number(df, ["a", "b"], None, "n").collect()}
+    assert got == {k: 1 + i for i, k in enumerate(sorted(keys))}
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     df = spark.range(0, 3000).select((F.col("id") % 7).alias("k"), (F.col("id") * 13 % 3001).alias("o"), F.lit(1).alias("v"))
     a = running_sum(df.repartition(1), ["k"], ["o"], "v", id_bucket("o", 6), "s").collect()
