@@ -162,7 +162,11 @@ def set_item_meta(itemmeta: DataFrame, updates: DataFrame) -> DataFrame:
     from shedlab.operators.ordered import dense_number, id_bucket
 
     ups = updates.dropDuplicates(["order_item_id", "meta_key"])
-    current = itemmeta.groupBy("order_item_id", "meta_key").agg(F.min("meta_id").alias("target_id"))
+    # Only the keys being set are looked up, so the aggregation grows with the
+    # updates rather than with the whole table.
+    current = itemmeta.join(ups.select("order_item_id", "meta_key"), ["order_item_id", "meta_key"], "left_semi").groupBy(
+        "order_item_id", "meta_key"
+    ).agg(F.min("meta_id").alias("target_id"))
     targeted = ups.join(current, ["order_item_id", "meta_key"], "left")
     changes = targeted.filter(F.col("target_id").isNotNull()).select(
         F.col("target_id").alias("meta_id"), F.col("meta_value").alias("new_value"), F.lit(True).alias("hit")
