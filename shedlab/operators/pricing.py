@@ -217,8 +217,9 @@ def build_line_items(priced: DataFrame, verdicts: DataFrame, catalog: DataFrame)
         F.transform("selected", lambda t: sanitize_text(t)).alias("tests"),
         F.col("charged").alias("price"),
     )
-    grouped = rows.groupBy("submission_id", "product_id").agg(
-        F.array_sort(F.collect_list(entry)).alias("_panel"), F.sum("charged").alias("unit_price")
+    grouped = rows.groupBy("submission_id").agg(
+        F.first("product_id").alias("product_id"),
+        F.array_sort(F.collect_list(entry)).alias("_panel"), F.sum("charged").alias("unit_price"),
     )
     return grouped.select(
         "submission_id", "product_id",
