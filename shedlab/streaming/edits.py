@@ -25,6 +25,12 @@ from shedlab.operators import results as R
 from shedlab.schemas import RESULT_KEY
 
 EDIT_COLUMNS = ["seq", "ts", "editor_id", "item_id", "kind", "specimen_no", "slot", "result"]
+LOG_BUCKETS = 64
+
+
+def key_bucket():
+    """Hash bucket of a result key, the partition column of the edit log."""
+    return F.pmod(F.xxhash64(*RESULT_KEY), F.lit(LOG_BUCKETS)).cast("int")
 RESULT_COLUMNS = [*RESULT_KEY, "result", "last_seq"]
 
 
@@ -75,17 +81,23 @@ class ResultSync:
         spark = self.spark
         log_dir = os.path.join(self.log, f"batch_id={batch_id}")
         earlier = [i for i in self._batch_ids(self.log) if i < batch_id]
-        prior_log = (
-            spark.read.parquet(*[os.path.join(self.log, f"batch_id={i}") for i in earlier]).select(*EDIT_COLUMNS)
-            if earlier else None
-        )
-        fresh = R.distinct_edits(batch.select(*EDIT_COLUMNS))
-        if prior_log is not None:
-            fresh = fresh.join(prior_log.select("seq"), "seq", "left_anti")
-        fresh.write.mode("overwrite").parquet(log_dir)
-        fresh = spark.read.parquet(log_dir)
+        incoming = R.distinct_edits(batch.select(*EDIT_COLUMNS)).withColumn("key_bucket", key_bucket())
+        # The edit log is partitioned by batch and by a hash bucket of the
+        # result key; a batch reads only the buckets its own edits touch.
+        buckets = [r.key_bucket for r in incoming.select("key_bucket").distinct().collect()]
+        prior_log = None
+        if earlier and buckets:
+            prior_log = (
+                spark.read.option("basePath", self.log).parquet(*[os.path.join(self.log, f"batch_id={i}") for i in earlier])
+                .filter(F.col("key_bucket").isin(buckets)).select(*EDIT_COLUMNS, "key_bucket")
+            )
+        fresh = incoming if prior_log is None else incoming.join(prior_log.select("seq"), "seq", "left_anti")
+        fresh.write.mode("overwrite").partitionBy("key_bucket").parquet(log_dir)
+        fresh = spark.read.parquet(log_dir).select(*EDIT_COLUMNS)
         touched = fresh.select(*RESULT_KEY).distinct()
-        history = fresh if prior_log is None else prior_log.join(touched, RESULT_KEY, "left_semi").unionByName(fresh)
+        history = fresh if prior_log is None else prior_log.drop("key_bucket").join(
+            touched, RESULT_KEY, "left_semi"
+        ).unionByName(fresh)
         base = self.stored.join(touched, RESULT_KEY, "left_semi")
         redone = R.apply_result_edits(history, base)
         outcomes = R.edit_outcomes(history, base).join(fresh.select("seq"), "seq", "left_semi").select(
