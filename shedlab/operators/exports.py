@@ -361,3 +361,23 @@ def customer_results_view(orders: DataFrame, specimens: DataFrame, status: DataF
         F.when(F.col("test_type") == "implied", F.lit("Sex")).otherwise(F.col("test")).alias("test"),
         "result", "state",
     )
+
+
+def results_by_test(status: DataFrame) -> DataFrame:
+    """Per test name: how many requested tests exist, are complete or pending,
+    and how the completed ones split over the result values (exact text)."""
+    per_value = status.filter(F.col("state") == "Complete").groupBy("test_type", "test", "result").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    values = per_value.groupBy("test_type", "test").agg(
+        F.map_from_entries(F.collect_list(F.struct("result", "n"))).alias("results")
+    )
+    totals = status.groupBy("test_type", "test").agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.count_if(F.col("state") == "Complete").alias("complete"),
+        F.count_if(F.col("state") == "Pending").alias("pending"),
+    )
+    return totals.join(values, ["test_type", "test"], "left").select(
+        "test_type", "test", "tests", "complete", "pending",
+        F.coalesce("results", F.create_map().cast("map<string,bigint>")).alias("results"),
+    )

@@ -117,3 +117,8 @@ def customer_results_view(spark: SparkSession, base: str) -> DataFrame:
     norm = N.Normalized(store)
     status = R.test_status(norm.tests(), R.current_results(store.itemmeta))
     return X.customer_results_view(typed.read_typed_orders(store), norm.specimens(), status)
+
+
+def results_by_test(spark: SparkSession, base: str) -> DataFrame:
+    """Result distribution and open workload per test name."""
+    return X.results_by_test(_status(read_store(spark, base)))

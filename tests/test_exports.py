@@ -113,3 +113,14 @@ def test_documents_are_escaped(spark):
     lines = spark.createDataFrame([(1, 1, "test", "<Albino>", "A & B")], "order_id bigint, line_no int, line_type string, label string, value string")
     doc = X.render_documents(lines).first()
     assert doc.name == "order-1-report.html" and "&lt;Albino&gt;" in doc.html and "A &amp; B" in doc.html
+
+
+def test_results_by_test(spark):
+    status = spark.createDataFrame(
+        [("panel", "Pied", "Negative", "Complete"), ("panel", "Pied", "Negative", "Complete"),
+         ("panel", "Pied", "", "Pending"), ("main", "Albino", "Homozygous", "Complete"), ("panel", "Clown", "", "Pending")],
+        "test_type string, test string, result string, state string",
+    )
+    got = {(r.test_type, r.test): (r.tests, r.complete, r.pending, dict(r.results)) for r in X.results_by_test(status).collect()}
+    assert got == {("panel", "Pied"): (3, 2, 1, {"Negative": 2}), ("main", "Albino"): (1, 1, 0, {"Homozygous": 1}),
+                   ("panel", "Clown"): (1, 0, 1, {})}
