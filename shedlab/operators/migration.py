@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shedlab import config as C
 from shedlab.operators.ordered import dense_number, id_bucket
 from shedlab.schemas import ID_MAP, POSTS
-from pyspark import StorageLevel
+from shedlab.session import written_table
 from shedlab.sources.store import OrderStore
 
 ORDER_LIKE = list(C.ORDER_LIKE_TYPES)
@@ -124,8 +124,8 @@ class Maps:
 def build_maps(staging: OrderStore, dest: OrderStore, inc: OrderStore, post_map: DataFrame, item_map: DataFrame,
                materialize: bool = True) -> Maps:
     """Backfill then allocate, posts before items.  The maps feed every later
-    join, so by default each new part is persisted once."""
-    keep = (lambda df: df.persist(StorageLevel.MEMORY_AND_DISK)) if materialize else (lambda df: df)
+    join, so by default each new part is written once to the checkpoint area."""
+    keep = (lambda df: written_table(df, "id-map")) if materialize else (lambda df: df)
     pb = keep(backfill_post_map(staging, dest, post_map))
     pm1 = post_map.unionByName(pb)
     pn = keep(allocate_ids(inc.posts, "ID", pm1, dest.posts.select("ID")))

@@ -31,7 +31,7 @@ from shedlab.functions.text import (
     strip_trailing_number,
 )
 from shedlab.operators.typed import decoded_line_items, has_calc, has_panel
-from shedlab.session import cut_lineage
+from shedlab.session import cut_lineage, written_table
 from shedlab.sources.store import OrderStore
 
 SECONDARY_LABELS = (C.SECONDARY_TEST_LABEL, C.PICK3_TEST_LABEL)
@@ -254,6 +254,8 @@ MATERIALIZERS = {
     "persist": lambda df: df.persist(StorageLevel.MEMORY_AND_DISK),
     # Written to the shared checkpoint folder; lineage is cut.
     "checkpoint": cut_lineage,
+    # Written as Parquet to the shared checkpoint folder and read back.
+    "write": lambda df: written_table(df, "normalized"),
 }
 
 
@@ -261,11 +263,12 @@ class Normalized:
     """Views shared by the jobs over one store.
 
     The decoded line items and the grouped legacy rows feed every specimen
-    and test table, so each is materialised once (``checkpoint`` into the
-    shared checkpoint folder, keeping its partitioning by item) the first
-    time it is needed."""
+    and test table, so each is materialised once, the first time it is
+    needed: by default written as Parquet into the shared checkpoint folder
+    and read back, which cuts lineage and holds nothing in executor memory
+    (``persist`` and ``checkpoint`` are the alternatives)."""
 
-    def __init__(self, store: OrderStore, materialize: str | None = "persist"):
+    def __init__(self, store: OrderStore, materialize: str | None = "write"):
         self.store = store
         self._keep = MATERIALIZERS[materialize]
 

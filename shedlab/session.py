@@ -68,3 +68,12 @@ def _counter():
 
 
 _COUNTER = _counter()
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh folder of the shared checkpoint
+    area and return it read back: lineage is cut and nothing stays in
+    executor memory."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
