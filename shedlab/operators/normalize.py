@@ -264,11 +264,12 @@ class Normalized:
 
     The decoded line items and the grouped legacy rows feed every specimen
     and test table, so each is materialised once, the first time it is
-    needed: by default written as Parquet into the shared checkpoint folder
-    and read back, which cuts lineage and holds nothing in executor memory
-    (``persist`` and ``checkpoint`` are the alternatives)."""
+    needed: by default persisted (memory and disk; lost blocks are
+    recomputed from the short lineage of scan, aggregate and decode).
+    ``write`` (Parquet in the shared checkpoint folder, read back) and
+    ``checkpoint`` cut lineage instead, at some cost."""
 
-    def __init__(self, store: OrderStore, materialize: str | None = "write"):
+    def __init__(self, store: OrderStore, materialize: str | None = "persist"):
         self.store = store
         self._keep = MATERIALIZERS[materialize]
 
