@@ -150,9 +150,10 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write an ordered CSV with a header, quoting like a spreadsheet and
-    leaving missing values empty.  One file, since the sheet is a document."""
-    df.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Write a CSV with a header, quoting like a spreadsheet and leaving
+    missing values empty.  An ordered ``df`` (a global sort) is written as
+    part files in that order, so a large sheet never passes through one task."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def write_mutation_sheet(long: DataFrame, folder: str, now: dt.datetime | None = None) -> str | None:
