@@ -21,8 +21,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shedlab-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
