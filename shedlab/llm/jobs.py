@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shedlab.llm import langid, line_runs, mixing, packing, simhash
+from shedlab.llm import langid, line_runs, mixing, packing, passages, simhash, topk
 from shedlab.session import written_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -32,6 +32,11 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.margin").alias("score"), "found.rejected")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that an earlier document has too, exactly or nearly."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that stood in an earlier one."""
     return line_runs.drop_repeated_runs(table(spark, folder, "documents").select("doc_id", "text"))
@@ -57,3 +62,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.tokenised_pieces(table(spark, folder, "documents"), ranks_file())
     pieces = written_table(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
     return packing.pack(pieces, order=["doc_id", "piece", "start", "ids_crc32"])
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest rows of every twentieth vector, by integer inner product."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", topk.quantised("embedding", 64).alias("vector"))
+    return topk.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
