@@ -26,6 +26,10 @@ from shedlab.session import written_table
 SEED_WORDS, SEED_WINDOW = 5, 12
 #: What a seed adds to its chain, and what each character between two seeds costs.
 SEED_GAIN, GAP_COST = 40.0, 0.2
+#: Equal seeds in a row that make a repetition a passage of its own, of some 50 words.
+LONG_REPEAT = 30
+#: Seeds of the shortest chain worth aligning: any 50 equal words have three, and a single one is mostly chance.
+CHAIN_SEEDS = 2
 #: Characters around a chain in which its passage may go on.
 MARGIN = 300
 BASE = 0x9E3779B97F4A7C15
@@ -35,14 +39,16 @@ BYTE = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 BYTE[ord("A") : ord("Z") + 1] = BYTE[ord("a") : ord("z") + 1]
 
 
-def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, character where it begins) of the seeds of a text."""
+def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, character where it begins, times in a row) of the seeds of a text.
+
+    A word or phrase said over and over gives equal seeds in a row, which count as one."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     space = np.concatenate([[True], SPACE[data], [True]])
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     if len(starts) < SEED_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 3
     # Hash of a word: its part of the sum of byte * BASE^place, moved to place 0.
     powers = np.cumprod(np.full(len(data), BASE, np.uint64))
     upto = np.concatenate([[np.uint64(0)], np.cumsum(BYTE[data] * powers)])
@@ -56,8 +62,12 @@ def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
         seeds ^= seeds >> np.uint64(32)
     least = np.lib.stride_tricks.sliding_window_view(seeds, min(SEED_WINDOW, count)).argmin(axis=1)
     chosen = np.unique(least + np.arange(len(least)))
+    new = np.flatnonzero(np.concatenate([[True], seeds[chosen[1:]] != seeds[chosen[:-1]]]))
+    times = np.diff(np.append(new, len(chosen)))
+    # A long repetition is sought among long ones, not where the phrase is first said twice.
+    found = np.where(times < LONG_REPEAT, seeds[chosen[new]], ~seeds[chosen[new]])
     characters = np.cumsum((data & 0xC0) != 0x80) - 1
-    return seeds[chosen].view(np.int64), characters[starts[chosen]]
+    return found.view(np.int64), characters[starts[chosen[new]]], times
 
 
 def seed_table(docs: DataFrame) -> DataFrame:
@@ -66,15 +76,15 @@ def seed_table(docs: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 found = [text_seeds(v.as_py() or "") for v in part.column(1)]
-                rows = np.repeat(np.arange(len(found)), [len(h) for h, _ in found])
+                rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
                 columns = [np.concatenate(c) for c in zip(*found)]
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0]), part.column(0).take(pa.array(rows)), pa.array(columns[1].astype(np.int32))], names=["seed", "doc_id", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0]), part.column(0).take(pa.array(rows)), *(pa.array(c.astype(np.int32)) for c in columns[1:])], names=["seed", "doc_id", "at", "times"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, f"seed bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int")
+    return docs.select("doc_id", "text").mapInArrow(find, f"seed bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int, times int")
 
 
-def chains(xs: Sequence[int], ys: Sequence[int]) -> list[tuple[int, int, int, int]]:
-    """Collinear chains of the matches (x, y): (first x, first y, last x, last y).
+def chains(xs: Sequence[int], ys: Sequence[int], times: Sequence[int]) -> list[tuple[int, int, int, int]]:
+    """Collinear chains of the matches (x, y), each of so many seeds: (first x, first y, last x, last y).
 
     A match continues the best chain that ends before it in both texts, unless
     the gap costs more than the chain is worth.  The gap cost is a sum over both
@@ -102,13 +112,15 @@ def chains(xs: Sequence[int], ys: Sequence[int]) -> list[tuple[int, int, int, in
             at += at & -at
     used, found = set(), []
     for i in sorted(range(len(xs)), key=score.__getitem__, reverse=True):
-        last = first = i
-        while first not in used and before[first] >= 0 and before[first] not in used:
-            used.add(first)
-            first = before[first]
-        if first not in used:
+        if i in used:
+            continue
+        first, seeds = i, times[i]
+        used.add(i)
+        while before[first] >= 0 and before[first] not in used:
+            first, seeds = before[first], seeds + times[before[first]]
             used.add(first)
-            found.append((xs[first], ys[first], xs[last], ys[last]))
+        if seeds >= CHAIN_SEEDS:
+            found.append((xs[first], ys[first], xs[i], ys[i]))
     return found
 
 
@@ -118,9 +130,9 @@ def chain_table(matches: DataFrame) -> DataFrame:
     def link(part: pa.Table) -> pa.Table:
         part = part.sort_by("source_id")
         sources = part["source_id"].to_pylist()
-        x, y = part["at"].to_pylist(), part["source_at"].to_pylist()
+        x, y, n = (part[c].to_pylist() for c in ("at", "source_at", "times"))
         edges = [i for i in range(len(x)) if not i or sources[i] != sources[i - 1]] + [len(x)]
-        rows = [(a, *chain) for a, b in zip(edges, edges[1:]) for chain in chains(x[a:b], y[a:b])]
+        rows = [(a, *chain) for a, b in zip(edges, edges[1:]) for chain in chains(x[a:b], y[a:b], n[a:b])]
         which = pa.array([r[0] for r in rows], pa.int64())
         spans = {n: pa.array([r[i + 1] for r in rows], pa.int32()) for i, n in enumerate(["x0", "y0", "x1", "y1"])}
         return pa.table({"doc_id": part["doc_id"].take(which), "source_id": part["source_id"].take(which), **spans})
@@ -201,7 +213,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
     shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).filter("source_id < last_id")
     shared = written_table(seeds.join(shared.drop("last_id"), "seed"), "shared-seeds")
     origins = shared.filter("doc_id = source_id").groupBy("seed").agg(F.min("at").alias("source_at"))
-    matches = shared.filter("doc_id != source_id").join(origins, "seed").select("doc_id", "source_id", "at", "source_at")
+    matches = shared.filter("doc_id != source_id").join(origins, "seed").select("doc_id", "source_id", "at", "source_at", "times")
     linked = written_table(chain_table(matches).withColumn("chain", F.monotonically_increasing_id()), "chains")
 
     def side(name: str, of: str, first: str, last: str) -> DataFrame:
