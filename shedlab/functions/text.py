@@ -41,10 +41,13 @@ def sanitize_text(c) -> Column:
     """Storefront text cleaning: drop tags and percent-encoded octets, collapse
     whitespace runs to one space and trim the ends."""
     c = F.regexp_replace(col_(c), r"<[^>]*>", "")
-    # Removing one octet can expose another ('%%2020'); three passes cover
-    # any realistic nesting.
-    for _ in range(3):
-        c = F.regexp_replace(c, r"%[0-9A-Fa-f]{2}", "")
+    # Removing one octet can expose another ('%%2020'), so this goes on until
+    # none is left.  A pass takes three characters at least.
+    octet = r"%[0-9A-Fa-f]{2}"
+    once = F.regexp_replace(c, octet, "")
+    passes = F.sequence(F.lit(0), F.floor(F.length(once) / 3).cast("int"))
+    until_clean = F.aggregate(passes, once, lambda text, _: F.when(text.rlike(octet), F.regexp_replace(text, octet, "")).otherwise(text))
+    c = F.when(once.rlike(octet), until_clean).otherwise(once)
     c = F.regexp_replace(c, r"[\r\n\t ]+", " ")
     return php_trim(c)
 

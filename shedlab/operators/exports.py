@@ -28,7 +28,7 @@ def filter_orders(
     """Orders for an export.  No statuses means completed, processing and
     on-hold; dates apply only when ``start`` is given, as whole local days;
     customer 0 means anyone; an ID list keeps exactly those orders."""
-    if ids:
+    if ids is not None:
         return orders.filter(F.col("order_id").isin(list(ids)))
     out = orders.filter(F.col("status").isin(list(statuses or C.DEFAULT_STATUSES)))
     if start is not None:
@@ -74,10 +74,10 @@ def unique_id(item="item_id", kind="kind", specimen_no="specimen_no", slot="slot
 
 
 def worklist(orders: DataFrame, tests: DataFrame) -> DataFrame:
-    """One row per test for the lab to fill in, numbered by order, item,
+    """One row per test of ``orders`` for the lab to fill in, numbered by order, item,
     specimen, entry and slot.  Implied tests are left out."""
     t = tests.filter(F.col("test_type") != "implied").join(
-        orders.select("order_id", "first_name", "last_name"), "order_id", "left"
+        orders.select("order_id", "first_name", "last_name"), "order_id"
     )
     numbered = dense_number(
         t, ["order_id", "item_id", "specimen_no", "entry_pos", "kind", "slot"], id_bucket("order_id", 10), "row_no"
@@ -203,18 +203,22 @@ def paginate_labels(labels: DataFrame, per_page: int = C.LABELS_PER_PAGE) -> Dat
 
 # ---------------------------------------------------------------- reports
 
+#: Sorts after the part of any stored entry.
+LAST_PART = (1 << 31) - 1
 SECTION_TITLES = {"main": "Main Test", "secondary": "Secondary Test", "pick3": "3 Tests"}
 
 
-def result_report_lines(orders: DataFrame, specimens: DataFrame, attributes: DataFrame, status: DataFrame) -> DataFrame:
+def result_report_lines(line_items: DataFrame, specimens: DataFrame, attributes: DataFrame, status: DataFrame) -> DataFrame:
     """Ordered lines of each order's result report.
 
     Per specimen: its identifier, its attributes (legacy rows other than
     tests and comments; genetics for panels), then a section line per legacy
     test list ('Main Test', 'Secondary Test (n)', '3 Tests (n)') and one line
-    per test with its result.  ``line_no`` orders the lines within an order.
+    per test with its result, implied tests last.  Attributes keep their stored
+    order, and items without tests are listed too.  ``line_no`` orders the
+    lines within an order.
     """
-    spec = specimens.join(status.select("item_id", "order_id").distinct(), "item_id")
+    spec = specimens.drop("order_id").join(line_items.select("item_id", "order_id"), "item_id")
     head = spec.select(
         "order_id", "item_id", "specimen_no", F.lit(0).alias("part"), F.lit(0).alias("sub"),
         F.lit("specimen").alias("line_type"), F.lit("Snake ID").alias("label"), F.col("specimen_id").alias("value"),
@@ -224,7 +228,7 @@ def result_report_lines(orders: DataFrame, specimens: DataFrame, attributes: Dat
         F.lit("attribute").alias("line_type"), F.lit(C.GENETICS_LABEL).alias("label"), F.col("genetics").alias("value"),
     )
     attrs = attributes.join(spec.select("item_id", "specimen_no", "order_id"), ["item_id", "specimen_no"]).select(
-        "order_id", "item_id", "specimen_no", F.lit(1).alias("part"), F.lit(0).alias("sub"),
+        "order_id", "item_id", "specimen_no", F.lit(1).alias("part"), F.col("entry_pos").alias("sub"),
         F.lit("attribute").alias("line_type"), "label", "value",
     )
     sec = status.filter(F.col("test_type").isin(*SECTION_TITLES))
@@ -241,7 +245,7 @@ def result_report_lines(orders: DataFrame, specimens: DataFrame, attributes: Dat
     )
     tests = status.select(
         "order_id", "item_id", "specimen_no",
-        (F.lit(2) + F.col("entry_pos") + F.when(F.col("test_type") == "implied", F.lit(1 << 20)).otherwise(0)).alias("part"),
+        F.when(F.col("test_type") == "implied", LAST_PART).otherwise(F.lit(2) + F.col("entry_pos")).alias("part"),
         F.col("slot").alias("sub"), F.lit("test").alias("line_type"),
         F.when(F.col("test_type") == "implied", F.lit(C.IMPLIED_SEX_TEST)).otherwise(F.col("test")).alias("label"),
         F.col("result").alias("value"),

@@ -83,21 +83,23 @@ def increment_records(inc: OrderStore) -> DataFrame:
 
 def backfill_post_map(staging: OrderStore, dest: OrderStore, post_map: DataFrame) -> DataFrame:
     """Identity entries for staged order-like posts whose ID is an order-like
-    shop post and not yet mapped."""
+    shop post and not yet mapped.  A shop post that an earlier run inserted
+    under a new ID is another record and isn't taken for the staged one."""
     staged = _order_like(staging.posts).select("ID")
     shop = _order_like(dest.posts).select("ID")
     return staged.join(shop, "ID", "left_semi").join(
-        post_map.select(F.col("old_id").alias("ID")), "ID", "left_anti"
+        post_map.select(F.explode(F.array("old_id", "new_id")).alias("ID")), "ID", "left_anti"
     ).select(F.col("ID").alias("old_id"), F.col("ID").alias("new_id"))
 
 
 def backfill_item_map(staging: OrderStore, dest: OrderStore, post_map: DataFrame, item_map: DataFrame) -> DataFrame:
     """Identity entries for unmapped staged items whose ID is a shop item and
-    whose staged order maps to itself (the shop item's order is not checked)."""
+    whose staged order maps to itself (the shop item's order is not checked).
+    IDs that an earlier run gave to other items are left out."""
     self_mapped = post_map.filter(F.col("old_id") == F.col("new_id")).select(F.col("old_id").alias("order_id"))
     staged = staging.items.select("order_item_id", "order_id").join(self_mapped, "order_id", "left_semi")
     return staged.join(dest.items.select("order_item_id"), "order_item_id", "left_semi").join(
-        item_map.select(F.col("old_id").alias("order_item_id")), "order_item_id", "left_anti"
+        item_map.select(F.explode(F.array("old_id", "new_id")).alias("order_item_id")), "order_item_id", "left_anti"
     ).select(F.col("order_item_id").alias("old_id"), F.col("order_item_id").alias("new_id"))
 
 

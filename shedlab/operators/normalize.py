@@ -243,7 +243,7 @@ def specimen_attributes(grouped: DataFrame, omit=(C.COMMENT_LABEL,)) -> DataFram
     excluded = list(C.MARKER_LABELS) + list(C.TEST_LABELS) + list(omit)
     return grouped.filter(F.col("label").isNull() | ~F.col("label").isin(*excluded)).filter(
         F.col("label").isNotNull()
-    ).groupBy("item_id", "specimen_no", "label").agg(F.max_by("value", "entry_pos").alias("value"))
+    ).groupBy("item_id", "specimen_no", "label").agg(F.max_by("value", "entry_pos").alias("value"), F.max("entry_pos").alias("entry_pos"))
 
 
 # ---------------------------------------------------------------- one model

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shedlab.session import written_table
+
 BUCKET = "_bucket"
 
 
@@ -96,11 +98,13 @@ def dense_number(df: DataFrame, order: Sequence[str], bucket: Column | None, out
     bucket (``None``), rows are range-partitioned on ``order`` (boundaries
     from a sample, so partitions are balanced when ``order`` is unique) and
     the partition is the bucket.
+    They are written once, as a second sample could cut them elsewhere. They are
+    written once, as a second sample could cut them elsewhere.
     """
     order = _cols(order)
     if bucket is None:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        b = df.repartitionByRange(n, *order).withColumn(BUCKET, F.spark_partition_id())
+        b = written_table(df.repartitionByRange(n, *order).withColumn(BUCKET, F.spark_partition_id()), "ranges")
     else:
         b = df.withColumn(BUCKET, bucket)
     local = b.withColumn("__rn", F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order)))

@@ -1,8 +1,8 @@
 """Catalogue, storefront selection and pricing.
 
 The catalogue holds one row per product, so it is bounded by the shop's
-product list rather than by order volume; joins broadcast it only after
-``broadcast_if_small`` has checked its size.
+product list rather than by order volume; Spark broadcasts it in joins while
+its size allows.
 """
 
 from __future__ import annotations
@@ -16,13 +16,6 @@ from shedlab.functions.text import php_trim, sanitize_text
 MONEY = "decimal(12,2)"
 NUMERIC = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 INTEGER = r"^[+-]?\d+$"
-# Products the storefront can list before a catalogue join stops broadcasting.
-MAX_BROADCAST_PRODUCTS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_PRODUCTS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it small."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def _lines(text: Column) -> Column:
@@ -117,10 +110,27 @@ def distinct_submissions(submissions: DataFrame) -> DataFrame:
     return submissions.dropDuplicates(["submission_id", "specimen_no"])
 
 
+LEGACY_FORM_SETTING = "ccb_demo_import_content"
+#: Place of each test picker among the elements of the legacy form's second field.
+LEGACY_PICKERS = {"maintest": 3, "subtest": 4}
+
+
+def legacy_test_options(settings: DataFrame) -> DataFrame:
+    """Tests that the correction form offers for legacy orders, as stored in the
+    site setting that holds the legacy form.  Missing or unreadable parts give no rows."""
+    form = settings.filter(F.col("option_name") == LEGACY_FORM_SETTING).agg(F.min_by("option_value", "option_id").alias("form"))
+    options = lambda at: F.from_json(
+        F.get_json_object("form", f"$.calculators[0].ccb_fields[1].groupElements[{at}].options"), "array<struct<optionText: string>>"
+    )
+    lists = F.array(*(F.struct(F.lit(name).alias("list"), options(at).alias("options")) for name, at in LEGACY_PICKERS.items()))
+    each = form.select(F.explode(lists).alias("x")).select("x.list", F.posexplode("x.options").alias("pos", "option"))
+    return each.select("list", "pos", F.col("option.optionText").alias("value"), F.col("option.optionText").alias("text"))
+
+
 def match_tests(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Resolve typed names against the catalogue ignoring case; catalogue
     spelling and order, repeats collapsed, unknown names counted."""
-    cat = broadcast_if_small(catalog.select("product_id", F.col("tests").alias("cat_tests")))
+    cat = catalog.select("product_id", F.col("tests").alias("cat_tests"))
     s = distinct_submissions(submissions).join(cat, "product_id", "left")
     req = F.coalesce(F.col("tests"), F.array().cast("array<string>"))
     cat_tests = F.coalesce(F.col("cat_tests"), F.array().cast("array<string>"))
@@ -135,7 +145,7 @@ def match_tests(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
 def apply_presets(matched: DataFrame, catalog: DataFrame) -> DataFrame:
     """Selected tests after the preset: 'all', 'recessive', 'none', else the
     matched tests (a one-test product with no match selects its test)."""
-    cat = broadcast_if_small(catalog.select("product_id", F.col("tests").alias("cat_tests"), "recessives"))
+    cat = catalog.select("product_id", F.col("tests").alias("cat_tests"), "recessives")
     m = matched.join(cat, "product_id", "left")
     cat_tests = F.coalesce(F.col("cat_tests"), F.array().cast("array<string>"))
     rec = F.coalesce(F.col("recessives"), F.array().cast("array<string>"))
@@ -153,7 +163,7 @@ def apply_presets(matched: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def price_specimens(selected: DataFrame, catalog: DataFrame) -> DataFrame:
     """Charged price per specimen from its selected test count."""
-    cat = broadcast_if_small(catalog.drop("price"))
+    cat = catalog.drop("price")
     s = selected.join(cat, "product_id", "left").withColumn("n", F.size("selected").cast("int"))
     return s.select(
         "submission_id", "specimen_no", "product_id", "specimen_id", "genetics", "preset", "selected", "n",
@@ -164,7 +174,7 @@ def price_specimens(selected: DataFrame, catalog: DataFrame) -> DataFrame:
 def quote_specimens(selected: DataFrame, catalog: DataFrame) -> DataFrame:
     """Storefront quote: at the threshold the selection grows to the whole
     catalogue; a missing tier quotes 0; cost per test to two places."""
-    cat = broadcast_if_small(catalog.drop("price"))
+    cat = catalog.drop("price")
     s = selected.join(cat, "product_id", "left").withColumn("n", F.size("selected"))
     full = F.col("n") >= F.col("threshold")
     quoted = F.when(full, F.col("full_price")).otherwise(F.coalesce(tier_price(F.col("n")), F.lit(0).cast(MONEY)))
@@ -183,7 +193,7 @@ def quote_specimens(selected: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def validate_submissions(priced: DataFrame, catalog: DataFrame) -> DataFrame:
     """Accept or reject each submission; flag the browser-side rules."""
-    cat = broadcast_if_small(catalog.select("product_id", F.col("tests").alias("cat_tests"), "recessives"))
+    cat = catalog.select("product_id", F.col("tests").alias("cat_tests"), "recessives")
     p = priced.join(cat, "product_id", "left")
     has_presets = (F.size(F.coalesce("cat_tests", F.array())) > 1) & (F.size(F.coalesce("recessives", F.array())) > 0)
     not_recessive = F.col("preset").isNull() | (F.col("preset") != "recessive")
@@ -209,7 +219,7 @@ def build_line_items(priced: DataFrame, verdicts: DataFrame, catalog: DataFrame)
     cleaned panel payload and the summed unit price."""
     enabled = catalog.filter(panel_enabled()).select("product_id")
     ok = verdicts.filter(~F.col("rejected")).select("submission_id")
-    rows = priced.join(ok, "submission_id", "left_semi").join(broadcast_if_small(enabled), "product_id", "left_semi")
+    rows = priced.join(ok, "submission_id", "left_semi").join(enabled, "product_id", "left_semi")
     entry = F.struct(
         F.col("specimen_no"),
         sanitize_text("specimen_id").alias("id"),
@@ -232,7 +242,7 @@ def build_line_items(priced: DataFrame, verdicts: DataFrame, catalog: DataFrame)
 def cart_lines(cart: DataFrame, catalog: DataFrame) -> DataFrame:
     """Cart lines whose product exists and whose quantity is positive; a panel
     total overrides the list price; subtotal = unit price x quantity."""
-    products = broadcast_if_small(catalog.select("product_id", F.col("price").alias("list_price")))
+    products = catalog.select("product_id", F.col("price").alias("list_price"))
     c = cart.filter(F.col("quantity") > 0).join(products, "product_id")
     unit = F.coalesce(F.col("custom_total_price"), F.col("list_price"))
     return c.select(
@@ -261,7 +271,7 @@ def describe_specimens(items: DataFrame) -> DataFrame:
 def reconcile_item_totals(items: DataFrame, catalog: DataFrame, line_totals: DataFrame) -> DataFrame:
     """Panel items whose stored line total, summed specimen prices and the
     catalogue price of their specimens do not all agree."""
-    cat = broadcast_if_small(catalog.drop("price"))
+    cat = catalog.drop("price")
     p = items.filter(F.col("panel").isNotNull() & (F.size("panel") > 0)).join(cat, "product_id", "left")
     prices = F.filter(F.transform("panel", lambda s: s["price"]), lambda x: x.isNotNull())
     panel_sum = F.when(F.size(prices) > 0, F.aggregate(prices, F.lit(0).cast("decimal(22,2)"), lambda a, b: (a + b).cast("decimal(22,2)")))
@@ -285,8 +295,8 @@ def allocate_legacy_prices(texts: DataFrame, key: str = "cart_key") -> DataFrame
 
     Text whose first '<br />' line mentions 'SNAKES/TESTS' is grouped under
     identifier lines; a repeated identifier replaces its earlier lines but
-    keeps its place.  A line without a non-zero trailing amount stays a plain
-    attribute line (share null).
+    keeps its place.  A line without a test label or a non-zero trailing amount
+    (such as the total) stays a plain attribute line (share null).
     """
     lines = texts.filter(
         F.split(F.coalesce("text", F.lit("")), "<br />").getItem(0).contains(C.HEADER_LABEL)
@@ -308,7 +318,10 @@ def allocate_legacy_prices(texts: DataFrame, key: str = "cart_key") -> DataFrame
     body = F.regexp_replace("line", r"\s*\d+$", "")
     items = F.transform(F.split(body, ","), lambda x: php_trim(x))
     t = t.withColumn("_amount", number.try_cast("double")).withColumn("_items", items)
-    priced = F.coalesce(F.col("_amount") != 0, F.lit(False)) & (F.size("_items") > 0)
+    of_tests = F.lit(False)
+    for name in C.TEST_LABELS:
+        of_tests = of_tests | F.col("line").contains(name)
+    priced = F.coalesce(F.col("_amount") != 0, F.lit(False)) & (F.size("_items") > 0) & of_tests
     shared = t.filter(priced).select(
         key, "specimen_no", "identifier", "line_pos", F.posexplode("_items").alias("item_pos", "item"),
         (F.col("_amount") / F.size("_items")).alias("share"),

@@ -217,15 +217,9 @@ def apply_result_edits(edits: DataFrame, stored: DataFrame) -> DataFrame:
     per_key = out.groupBy(*RESULT_KEY).agg(
         F.max_by("after", "seq").alias("final"),
         F.max(F.when(F.col("outcome") == "written", F.col("seq"))).alias("last_seq"),
-        F.max(F.when(F.col("outcome").isin("written", "deleted"), F.col("seq"))).alias("last_change"),
-        F.max(F.when(F.col("outcome") == "deleted", F.col("seq"))).alias("last_delete"),
     )
     cur = stored.select(*RESULT_KEY, F.col("result").alias("stored"))
     joined = per_key.join(cur, RESULT_KEY, "full")
-    # A key keeps a row unless a delete was its last change; a stored '' row
-    # that no edit touched stays as it is.
-    deleted_last = F.col("last_delete").isNotNull() & (F.col("last_delete") == F.col("last_change"))
-    value = F.when(F.col("final").isNull(), F.col("stored")).otherwise(F.col("final"))
-    kept = joined.filter(~F.coalesce(deleted_last, F.lit(False)) & value.isNotNull())
-    kept = kept.filter((value != "") | (F.col("stored").isNotNull() & (F.col("stored") == "") & F.col("last_change").isNull()))
-    return kept.select(*RESULT_KEY, value.alias("result"), F.when(value != "", F.col("last_seq")).alias("last_seq"))
+    # An empty text is no value, whether it was stored or left by a delete.
+    value = F.coalesce("final", "stored")
+    return joined.filter(value != "").select(*RESULT_KEY, value.alias("result"), "last_seq")

@@ -148,7 +148,7 @@ def specimen_display_meta(itemmeta: DataFrame) -> DataFrame:
     """The specimen-only view: keys naming a specimen, its genetics or selected
     tests, on items that carry a 'Snake #1 ID' row."""
     key = F.col("meta_key")
-    shown = visible_item_meta(itemmeta).filter(
+    shown = itemmeta.select("meta_id", "order_item_id", "meta_key", "meta_value").filter(
         key.contains("Snake") | key.contains("Known Genetics") | key.contains("Selected Tests")
     )
     flagged = itemmeta.filter(key == "Snake #1 ID").select("order_item_id")

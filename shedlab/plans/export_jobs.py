@@ -4,6 +4,7 @@ notifications and status views."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shedlab.operators import exports as X
 from shedlab.operators import normalize as N
@@ -72,10 +73,10 @@ def paginate_labels(spark: SparkSession, base: str) -> DataFrame:
 def _report_lines(spark: SparkSession, base: str) -> DataFrame:
     store = read_store(spark, base)
     norm = N.Normalized(store)
-    orders = typed.read_typed_orders(store)
+    items = store.items.select(F.col("order_item_id").alias("item_id"), "order_id")
     status = R.test_status(norm.tests(), R.current_results(store.itemmeta))
     attrs = N.specimen_attributes(norm.grouped)
-    return X.result_report_lines(orders, norm.specimens(), attrs, status)
+    return X.result_report_lines(items, norm.specimens(), attrs, status)
 
 
 def result_report_lines(spark: SparkSession, base: str) -> DataFrame:

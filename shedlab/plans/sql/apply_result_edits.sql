@@ -37,5 +37,5 @@ FROM k WHERE last_kind = 'written'
 UNION ALL
 SELECT st.item_id, st.kind, st.specimen_no, st.slot, st.stored AS result, CAST(NULL AS BIGINT) AS last_seq
 FROM stored st
-WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.item_id = st.item_id AND k.kind = st.kind
+WHERE st.stored <> '' AND NOT EXISTS (SELECT 1 FROM k WHERE k.item_id = st.item_id AND k.kind = st.kind
                                     AND k.specimen_no = st.specimen_no AND k.slot = st.slot)

@@ -107,12 +107,16 @@ def load_dump(lines: DataFrame, keep=None) -> OrderStore:
     """The four staged tables of a dump, typed with the store schemas; for a
     repeated key the first row loaded wins.
 
+    An INSERT statement that can't be read, or a row without a usable key,
+    fails the job when its rows are first used, so no row is lost unnoticed.
+
     ``keep`` materialises the parsed tuples once (for example
     ``session.cut_lineage`` or a written table) so the four tables do not
     each parse the dump again."""
     routes = route_files(lines)
     tuples = insert_tuples(lines).join(F.broadcast(routes), "file_name")
-    tuples = tuples.filter(F.col("error").isNull())
+    place = F.format_string("unreadable INSERT in %s, statement %d: ", "file_name", "stmt_no")
+    tuples = tuples.filter(F.when(F.col("error").isNull(), True).otherwise(F.raise_error(F.concat(place, "error"))))
     if keep is not None:
         tuples = keep(tuples)
     tables = {}
@@ -120,7 +124,7 @@ def load_dump(lines: DataFrame, keep=None) -> OrderStore:
         key = STORE_KEYS[table]
         rows = tuples.filter(F.col("store_table") == table).select(
             F.struct("file_name", "stmt_no", "tuple_no").alias("_load"), *_typed_fields(table)
-        ).filter(F.col(key).isNotNull())
+        ).filter(F.when(F.col(key).isNotNull(), True).otherwise(F.raise_error(F.format_string(f"row of {table} without a key in %s, statement %d", "_load.file_name", "_load.stmt_no"))))
         first = rows.groupBy(key).agg(F.min_by(F.struct(*[f.name for f in schema.fields]), "_load").alias("r"))
         tables[table] = first.select("r.*")
     return OrderStore(tables["posts"], tables["postmeta"], tables["items"], tables["itemmeta"])
