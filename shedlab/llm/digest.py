@@ -13,12 +13,10 @@ import base64
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import StructType
 
 WINDOW = 16
 #: A feature is the rarest of this many windows before and after it.
@@ -27,6 +25,8 @@ REACH = 8
 SHORT, GRAM = 64, 4
 FILTER_BITS, FILTER_FEATURES, BITS_PER_FEATURE = 2048, 128, 5
 LEVELS = 1000
+#: Rows compared before their results are passed on.
+SLICE_ROWS = 256
 #: n * log2(n) as integers, whose sums don't depend on their order.
 WEIGHT = np.array([0, *(round(n * np.log2(n) * 65536) for n in range(1, WINDOW + 1))], dtype=np.int64)
 
@@ -113,24 +113,10 @@ def filters(found: np.ndarray) -> bytes:
     return np.packbits(chain, axis=1).tobytes()
 
 
-def fingerprint(text: str | Column, ranks: np.ndarray) -> Column:
-    """The filters of a text in base64; empty for a null or empty text."""
-    known: dict[bytes, str] = {}
-
-    def of(value: str | None) -> str:
-        raw = (value or "").encode("utf-8", "surrogatepass")
-        key = xxhash.xxh3_128_digest(raw)
-        if key not in known:
-            if len(known) > 20_000:
-                known.clear()
-            known[key] = base64.b64encode(filters(features(np.frombuffer(raw, np.uint8), ranks))).decode()
-        return known[key]
-
-    @F.pandas_udf("string")
-    def of_batch(texts: pd.Series) -> pd.Series:
-        return texts.map(of, na_action=None)
-
-    return of_batch(text)
+def fingerprint(text: str, ranks: np.ndarray) -> str:
+    """The filters of a text in base64; empty for an empty text."""
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    return base64.b64encode(filters(features(data, ranks))).decode()
 
 
 def overlap(a: str, b: str) -> float:
@@ -154,15 +140,28 @@ def overlap(a: str, b: str) -> float:
     return float(np.clip((best.clip(0) * size_one).sum() / size_one.sum(), 0, 1))
 
 
-@F.pandas_udf(DoubleType())
-def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """:func:`overlap` of two fingerprint columns; null counts as empty."""
-    return pd.Series([overlap(x or "", y or "") for x, y in zip(a, b)], dtype=float)
-
-
 def compare_versions(texts: DataFrame, ranks: np.ndarray) -> DataFrame:
     """Replaces the columns ``text``, ``edited_text`` and ``next_text`` by the
     fingerprints of the first two and their likeness to the first:
-    ``near_edited`` and ``near_next``."""
-    marked = texts.withColumns({"fingerprint": fingerprint("text", ranks), "edited_fingerprint": fingerprint("edited_text", ranks), "_next": fingerprint("next_text", ranks)})
-    return marked.withColumns({"near_edited": likeness("fingerprint", "edited_fingerprint"), "near_next": likeness("fingerprint", "_next")}).drop("text", "edited_text", "next_text", "_next")
+    ``near_edited`` and ``near_next``.  A null text is an empty one.
+
+    Where a row's next text is the text of the row after it, as in sorted
+    tables, it is read once.
+    """
+    kept = [c for c in texts.columns if c not in ("text", "edited_text", "next_text")]
+    schema = StructType([texts.schema[c] for c in kept]).add("fingerprint", "string").add("edited_fingerprint", "string").add("near_edited", "double").add("near_next", "double")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = ("", "")
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part, rows = batch.slice(start, SLICE_ROWS), []
+                for values in zip(*(part.column(c) for c in ("text", "edited_text", "next_text"))):
+                    text, edited, following = (v.as_py() or "" for v in values)
+                    own = known[1] if text == known[0] else fingerprint(text, ranks)
+                    changed = own if edited == text else fingerprint(edited, ranks)
+                    known = (following, own if following == text else fingerprint(following, ranks))
+                    rows.append((own, changed, overlap(own, changed), overlap(own, known[1])))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *map(pa.array, zip(*rows))], names=schema.names)
+
+    return texts.select(*kept, "text", "edited_text", "next_text").mapInArrow(compare, schema)
