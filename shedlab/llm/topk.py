@@ -62,7 +62,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_
     asked = vectors.filter(is_query).select(F.col(vec_id).cast("bigint").alias("id")).distinct()
     queries = rows.join(asked, "id", "left_semi").select(*(F.col(c).alias(c) for c in rows.columns))
     shards, blocks = rows.count() // SHARD + 1, asked.count() // QUERY_BLOCK + 1
-    dealt = lambda df, own, n, other, m: df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
+    # Both sides need keys of one type to meet in one task.
+    dealt = lambda df, own, n, other, m: df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n)).cast("bigint")).select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(m - 1).cast("bigint"))).alias(other))
     tile = ["dim", "block", "shard"]
 
     def matrix(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -98,11 +98,17 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD", 7)
     monkeypatch.setattr(topk, "QUERY_BLOCK", 3)
     monkeypatch.setattr(topk, "FAN_IN", 2)
+    # Without this all tiles of so few rows would share a task.
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
     rng = random.Random(5)
     rows = [(i, [float(rng.randrange(-3, 4)) / 64 for _ in range(4)]) for i in range(60)]
     odd = [(100, None), (101, [None, 1.0, 1.0, 1.0]), (102, [float("nan")] * 4), (103, [float("inf")] * 4)]
     df = spark.createDataFrame(rows + odd, "vec_id bigint, e array<float>").select("vec_id", topk.quantised("e").alias("vector"))
-    found = sorted(tuple(r) for r in topk.top_k(df, F.col("vec_id") % 20 == 0, k=5).collect())
+    try:
+        found = sorted(tuple(r) for r in topk.top_k(df, F.col("vec_id") % 20 == 0, k=5).collect())
+    finally:
+        spark.conf.unset(coalesce)
     whole = {i: [int(64 * x) for x in v] for i, v in rows}
     expected = []
     for q in (0, 20, 40):
