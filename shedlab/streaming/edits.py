@@ -105,7 +105,7 @@ class ResultSync:
         )
         previous = self.snapshot(before=batch_id)
         if previous is None:
-            previous = self.stored.withColumn("last_seq", F.lit(None).cast("bigint"))
+            previous = self.stored.filter("result != ''").withColumn("last_seq", F.lit(None).cast("bigint"))
         current = previous.join(touched, RESULT_KEY, "left_anti").unionByName(redone.select(*RESULT_COLUMNS))
         outcomes.write.mode("overwrite").parquet(os.path.join(self.outcomes, f"batch_id={batch_id}"))
         current.write.mode("overwrite").parquet(os.path.join(self.snapshots, f"batch_id={batch_id}"))
@@ -126,7 +126,7 @@ def synced_results(spark: SparkSession, root: str, stored: DataFrame) -> DataFra
     """The newest results snapshot of a sync (the stored results if no batch ran)."""
     snap = ResultSync(spark, root, stored).snapshot()
     if snap is None:
-        return stored.select(*RESULT_KEY, "result").withColumn("last_seq", F.lit(None).cast("bigint"))
+        return stored.filter("result != ''").select(*RESULT_KEY, "result").withColumn("last_seq", F.lit(None).cast("bigint"))
     return snap
 
 
