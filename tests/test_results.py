@@ -94,7 +94,7 @@ def test_debounce_keeps_last_of_each_burst(spark):
 
 
 def replay(edits, stored):
-    """Apply the feed one edit at a time."""
+    """Apply the feed one edit at a time.  An empty stored text is no value."""
     state = dict(stored)
     wrote, outcomes = {}, {}
     for e in sorted({e.seq: e for e in edits}.values(), key=lambda e: e.seq):
@@ -115,7 +115,7 @@ def replay(edits, stored):
             wrote.pop(k, None)
         else:
             outcomes[e.seq] = "nothing_to_delete"
-    return outcomes, {k: (v, wrote.get(k)) for k, v in state.items()}
+    return outcomes, {k: (v, wrote.get(k)) for k, v in state.items() if v != ""}
 
 
 def test_edit_feed_matches_replay_on_tables(spark, data_dir):
