@@ -10,7 +10,7 @@ least that many lines: the first of them is the original, the others are copies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,26 @@ from shedlab.session import written_table
 PLACE = ["doc_id", "version", "at"]
 
 
+def text_lines(texts: Sequence[str | None], min_words: int) -> tuple[pa.Array, np.ndarray]:
+    """The lines of ``texts`` that have a word: the number of each one's text,
+    and at, h1, h2, need, first_line and last_line as in :func:`corpus_lines`."""
+    lines, row, number, size = [], [], [], []
+    for i, text in enumerate(texts):
+        for n, line in enumerate((text or "").split("\n")):
+            if words := len(line.split()):
+                lines.append(xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")))
+                row.append(i)
+                number.append(n)
+                size.append(words)
+    row, number, size = (np.array(c, np.int64) for c in (row, number, size))
+    ids = np.frombuffer(b"".join(lines), "<i8").reshape(-1, 2)
+    place, first, after = np.arange(len(row)), np.searchsorted(row, row), np.searchsorted(row, row, side="right")
+    upto = np.cumsum(size)
+    end = np.searchsorted(upto, upto - size + min_words)
+    need = np.where(end < after, end - place + 1, 0)
+    return pa.array(row), np.stack([place - first, ids[:, 0], ids[:, 1], need, number, number[np.minimum(end, after - 1)]])
+
+
 def corpus_lines(docs: DataFrame, min_words: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each line that has a word.
 
@@ -35,19 +55,10 @@ def corpus_lines(docs: DataFrame, min_words: int, doc_id: str = "doc_id", text:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, parts = [np.empty(0, np.int64)], [np.empty((6, 0), np.int64)]
-            for row, value in enumerate(batch.column(2)):
-                lines = (value.as_py() or "").split("\n")
-                sizes = np.array([len(line.split()) for line in lines])
-                where = np.flatnonzero(sizes)
-                upto = np.cumsum(sizes[where])
-                end = np.searchsorted(upto, upto - sizes[where] + min_words)
-                at, whole = np.arange(len(where)), end < len(where)
-                ids = np.frombuffer(b"".join(xxhash.xxh3_128_digest(lines[i].encode("utf-8", "surrogatepass")) for i in where), "<i8").reshape(-1, 2)
-                rows.append(np.full(len(where), row))
-                parts.append(np.stack([at, ids[:, 0], ids[:, 1], np.where(whole, end - at + 1, 0), where, where[np.minimum(end, len(where) - 1)]]) if len(where) else parts[0])
-            rows, parts = pa.array(np.concatenate(rows)), np.concatenate(parts, axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *map(pa.array, parts)], names=names)
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                rows, columns = text_lines(part.column(2).to_pylist(), min_words)
+                yield pa.RecordBatch.from_arrays([part.column(0).take(rows), part.column(1).take(rows), *map(pa.array, columns)], names=names)
 
     names = ["doc_id", "version", "at", "h1", "h2", "need", "first_line", "last_line"]
     kind = docs.schema[doc_id].dataType.simpleString()
