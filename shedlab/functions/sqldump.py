@@ -11,11 +11,16 @@ import re
 
 import sys
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
 _ESCAPES = {"0": "\x00", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a"}
 _HEAD = re.compile(r"INSERT\s+(?:IGNORE\s+)?INTO\s+`?([^`\s(]+)`?\s*(\(([^)]*)\))?\s*VALUES\s*", re.IGNORECASE)
+_TAIL = re.compile(r"\s*(?:;?\s*\Z|ON\s+DUPLICATE\s+KEY\s+UPDATE\b)", re.IGNORECASE)
+_STRICT_HEAD = re.compile(r"\s*INSERT\s+(?:IGNORE\s+)?INTO\b\s*(?:`[^`]+`|[^\s`(]+)\s*(?:\((?P<columns>[^()]*)\))?\s*\bVALUES\b", re.IGNORECASE)
+_VALUE = r"(?:NULL|[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|'(?:[^'\\]++|\\.|'')*+')"
+_KEY = re.compile(r"(')?([+-]?)0*([0-9]{1,19})(?(1)')")
 
 
 class DumpFormatError(ValueError):
@@ -109,12 +114,41 @@ def parse_insert(text: str):
             pos += 1
             continue
         break
-    rest = body[pos:].strip()
-    if rest not in ("", ";"):
+    if not _TAIL.match(body, pos):
         raise DumpFormatError("trailing text after the last tuple")
     return head.group(1), columns, rows
 
 
+def insert_error(text: str, width: int) -> str | None:
+    """Why an INSERT statement can't be read in full, or None if it can.
+
+    Each row needs a value per listed column, or else ``width`` values, of
+    which the first is a 64-bit key.  Width 0 means that no table is known."""
+    if not width:
+        return "the file's name matches no table"
+    head = _STRICT_HEAD.match(text)
+    if not head:
+        return "expected INSERT INTO a table, its columns if any, and VALUES"
+    count = width if head["columns"] is None else head["columns"].count(",") + 1
+    row = re.compile(rf"\s*\(\s*({_VALUE})(?:\s*,\s*{_VALUE}){{{count - 1}}}\s*\)\s*", re.IGNORECASE | re.DOTALL)
+    at, more = head.end(), True
+    while more:
+        found = row.match(text, at)
+        if not found:
+            return f"expected a row of {count} values at character {at}"
+        key = _KEY.fullmatch(found[1])
+        if not key or not -(1 << 63) <= int(key[2] + key[3]) < 1 << 63:
+            return f"the row at character {at} has no integer key"
+        at = found.end()
+        more = text.startswith(",", at)
+        at += more
+    return None if _TAIL.match(text, at) else f"unexpected text at character {at}"
+
+
+def insert_errors(texts: pd.Series, widths: pd.Series) -> pd.Series:
+    return pd.Series([insert_error(t, w) for t, w in zip(texts, widths)], dtype=object)
+
+
 TUPLE_SCHEMA = (
     "file_name string, stmt_no bigint, tuple_no int, columns array<string>, fields array<string>, error string"
 )

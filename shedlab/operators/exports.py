@@ -187,18 +187,50 @@ def test_labels(orders: DataFrame, tests: DataFrame, specimens: DataFrame) -> Da
     )
 
 
+def _on_pages(labels: DataFrame, per_page: int) -> DataFrame:
+    """``labels`` with ``label_no`` and ``break_after``."""
+    panel = F.col("test_type") == "panel"
+    number = F.row_number().over(Window.partitionBy("item_id", panel).orderBy("specimen_no", "slot"))
+    return labels.withColumn("label_no", F.when(panel, number)).withColumn(
+        "break_after", F.coalesce(F.col("label_no") % per_page == 0, F.lit(False))
+    )
+
+
 def paginate_labels(labels: DataFrame, per_page: int = C.LABELS_PER_PAGE) -> DataFrame:
     """Forced page breaks after every ``per_page``-th panel label of an item;
     the count restarts per item and legacy labels never force a break."""
-    panel = labels.filter(F.col("test_type") == "panel").withColumn(
-        "label_no", F.row_number().over(Window.partitionBy("item_id").orderBy("specimen_no", "slot")).cast("int")
+    return _on_pages(labels, per_page).select(
+        "item_id", "specimen_no", "entry_pos", "kind", "slot", "test_type", "label_no", "break_after"
     )
-    legacy = labels.filter(F.col("test_type") != "panel").withColumn("label_no", F.lit(None).cast("int"))
-    both = panel.unionByName(legacy)
-    return both.select(
-        "item_id", "specimen_no", "entry_pos", "kind", "slot", "test_type", "label_no",
-        F.coalesce((F.col("label_no") % per_page) == 0, F.lit(False)).alias("break_after"),
+
+
+PAGE_BREAK = '<div style="page-break-after: always"></div>\n'
+
+
+def label_sheets(labels: DataFrame, per_page: int = C.LABELS_PER_PAGE) -> DataFrame:
+    """One printable HTML document per order: (order_id, labels, page_breaks, html).
+
+    Labels stand by item, specimen, entry and slot, implied tests last in their
+    specimen.  Each shows customer, order, specimen, test and genetics on lines
+    of their own, empty ones included."""
+    lines = [F.col("name"), F.format_string("Order %d", "order_id"), F.col("specimen_id"),
+             F.concat_ws(": ", "caption", "test"), F.col("genetics")]
+    shown = F.concat(*[F.concat(F.lit("<p>"), html_escape(F.coalesce(c, F.lit(""))), F.lit("</p>")) for c in lines])
+    html = F.concat(F.lit("<section>"), shown, F.lit("</section>\n"), F.when(F.col("break_after"), PAGE_BREAK).otherwise(""))
+    placed = F.struct("item_id", "specimen_no", (F.col("test_type") == "implied").alias("implied"), "entry_pos", "slot", "kind", html.alias("html"))
+    per_order = _on_pages(labels, per_page).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("labels"), F.count_if("break_after").alias("page_breaks"),
+        F.array_sort(F.collect_list(placed)).alias("sheet"),
     )
+    head = ('<!DOCTYPE html>\n<html><head><meta charset="utf-8"><title>Sample labels</title>'
+            "<style>p { margin: 0; min-height: 1.2em; white-space: pre-wrap }</style></head><body>\n")
+    body = F.array_join(F.transform("sheet", lambda label: label["html"]), "")
+    return per_order.select("order_id", "labels", "page_breaks", F.concat(F.lit(head), body, F.lit("</body></html>\n")).alias("html"))
+
+
+def write_documents(documents: DataFrame, folder: str) -> None:
+    """Write the ``html`` of each order as the one file in ``order_id=N`` under ``folder``."""
+    documents.select("order_id", "html").write.mode("errorifexists").partitionBy("order_id").option("lineSep", "\n").text(folder)
 
 
 # ---------------------------------------------------------------- reports
@@ -265,8 +297,8 @@ def html_escape(c):
     return c
 
 
-def render_documents(lines: DataFrame, kind: str = "report") -> DataFrame:
-    """One escaped HTML document per order from ordered lines
+def render_documents(lines: DataFrame) -> DataFrame:
+    """One escaped HTML result report per order from ordered lines
     (order_id, line_no, line_type, label, value)."""
     cell = F.format_string(
         '<tr class="%s"><th>%s</th><td>%s</td></tr>',
@@ -275,32 +307,18 @@ def render_documents(lines: DataFrame, kind: str = "report") -> DataFrame:
     per_order = lines.groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.struct("line_no", cell.alias("html")))).alias("rows")
     )
-    title = "Test results" if kind == "report" else "Sample labels"
     body = F.array_join(F.transform("rows", lambda r: r["html"]), "\n")
     return per_order.select(
         "order_id",
-        F.format_string(f"order-%d-{kind}.html", F.col("order_id")).alias("name"),
+        F.format_string("order-%d-report.html", F.col("order_id")).alias("name"),
         F.concat(
-            F.lit(f'<!DOCTYPE html>\n<html><head><meta charset="utf-8"><title>{title}</title></head><body>\n'),
-            F.format_string(f"<h1>{title}: order %d</h1>\n<table>\n", F.col("order_id")),
+            F.lit('<!DOCTYPE html>\n<html><head><meta charset="utf-8"><title>Test results</title></head><body>\n'),
+            F.format_string("<h1>Test results: order %d</h1>\n<table>\n", F.col("order_id")),
             body, F.lit("\n</table>\n</body></html>\n"),
         ).alias("html"),
     )
 
 
-def label_lines(labels: DataFrame) -> DataFrame:
-    """Labels as document lines: one block per label, in label order."""
-    ordered = labels.withColumn(
-        "line_no",
-        F.row_number().over(Window.partitionBy("order_id").orderBy("item_id", "specimen_no", "entry_pos", "kind", "slot")).cast("int"),
-    )
-    return ordered.select(
-        "order_id", "line_no", F.col("caption").alias("line_type"),
-        F.format_string("%s | order %d | %s", F.col("name"), F.col("order_id"), F.col("specimen_id")).alias("label"),
-        F.concat_ws(" | ", F.col("test"), F.col("genetics")).alias("value"),
-    )
-
-
 # ---------------------------------------------------------------- notifications and status views
 
 def notification_outbox(orders: DataFrame, requests: DataFrame) -> DataFrame:

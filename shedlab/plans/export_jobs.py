@@ -70,6 +70,15 @@ def paginate_labels(spark: SparkSession, base: str) -> DataFrame:
     return X.paginate_labels(_labels(spark, base))
 
 
+def label_sheets(spark: SparkSession, base: str) -> DataFrame:
+    """Printable label sheets, written as one HTML file per order."""
+    labels = _labels(spark, base)
+    folder = output_folder(labels, "label-sheets")
+    sheets = write_and_read(X.label_sheets(labels), "label_sheets", folder)
+    X.write_documents(sheets, f"{folder}/html")
+    return sheets
+
+
 def _report_lines(spark: SparkSession, base: str) -> DataFrame:
     store = read_store(spark, base)
     norm = N.Normalized(store)
@@ -86,7 +95,7 @@ def result_report_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def render_order_documents(spark: SparkSession, base: str) -> DataFrame:
     """One HTML result report per order."""
-    return X.render_documents(_report_lines(spark, base), "report")
+    return X.render_documents(_report_lines(spark, base))
 
 
 def notification_outbox(spark: SparkSession, base: str) -> DataFrame:

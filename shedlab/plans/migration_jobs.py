@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shedlab.operators import migration as M
 from shedlab.session import cut_lineage, scratch_path
 from shedlab.sources import snapshots
-from shedlab.sources.dump import load_dump, staged_records
+from shedlab.sources.dump import dump_errors, load_dump, staged_records
 from shedlab.plans.outputs import write_and_read
 from shedlab.sources.store import OrderStore, read_store, read_table, write_store
 
@@ -39,6 +39,15 @@ def load_order_dump(spark: SparkSession, base: str) -> DataFrame:
     return staged_records(staged_store(spark, base))
 
 
+def dump_statement_errors(spark: SparkSession, base: str) -> DataFrame:
+    """INSERT statements of the shop's own dump and its partner's that can't be read."""
+    own, partner = (
+        dump_errors(read_table(spark, base, table)).select(F.lit(source).alias("source"), "*")
+        for source, table in (("own", "dump_lines"), ("partner", "partner_dump_lines"))
+    )
+    return own.unionByName(partner)
+
+
 def new_orders_since_mark(spark: SparkSession, base: str) -> DataFrame:
     """Staged orders newer than the shop's latest order."""
     staging, dest, _, _ = _inputs(spark, base)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shedlab.functions.sqldump import TUPLE_SCHEMA, tuple_batches
+from shedlab.functions.sqldump import TUPLE_SCHEMA, insert_errors, tuple_batches
 from shedlab.operators.ordered import id_bucket, running_sum
 from shedlab.schemas import STORE_KEYS, STORE_SCHEMAS
 from shedlab.sources.store import OrderStore
@@ -58,8 +58,8 @@ def route_files(lines: DataFrame) -> DataFrame:
     return lines.sparkSession.createDataFrame(routes, "file_name string, store_table string")
 
 
-def statements(lines: DataFrame) -> DataFrame:
-    """Whole statements (file_name, stmt_no, text): a statement runs to the
+def statement_lines(lines: DataFrame) -> DataFrame:
+    """Whole statements (file_name, stmt_no, lines): a statement runs to the
     next line ending in ';'.  Statement numbers come from a bucketed prefix
     count, so a large file spreads over many tasks."""
     distinct = lines.dropDuplicates(["file_name", "line_no"]).withColumn(
@@ -68,12 +68,19 @@ def statements(lines: DataFrame) -> DataFrame:
     numbered = running_sum(distinct, ["file_name"], ["line_no"], "_end", id_bucket("line_no", 16), "_ends")
     numbered = numbered.withColumn("stmt_no", (F.col("_ends") - F.col("_end")).cast("bigint"))
     return numbered.groupBy("file_name", "stmt_no").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n"
-        ).alias("text")
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("lines")
     )
 
 
+def _text(lines):
+    return F.array_join(F.transform(lines, lambda x: x["line"]), "\n")
+
+
+def statements(lines: DataFrame) -> DataFrame:
+    """Whole statements (file_name, stmt_no, text)."""
+    return statement_lines(lines).select("file_name", "stmt_no", _text("lines").alias("text"))
+
+
 def insert_tuples(lines: DataFrame) -> DataFrame:
     """One row per INSERT tuple with its file, statement and position."""
     stmts = statements(lines).filter(F.col("text").rlike("(?i)insert"))
@@ -81,8 +88,20 @@ def insert_tuples(lines: DataFrame) -> DataFrame:
 
 
 def dump_errors(lines: DataFrame) -> DataFrame:
-    """INSERT statements that could not be read: (file_name, stmt_no, error)."""
-    return insert_tuples(lines).filter(F.col("error").isNotNull()).select("file_name", "stmt_no", "error")
+    """INSERT statements that can't be read in full: (file_name, statement_no,
+    line_no, error), numbered from 1 in their file.  ``line_no`` is where INSERT
+    stands, after blank lines and comments."""
+    width = F.lit(0)
+    for table, fragment in reversed(TABLE_ROUTES):
+        width = F.when(F.lower("file_name").contains(fragment), len(STORE_SCHEMAS[table].fields)).otherwise(width)
+    code = F.filter("lines", lambda x: ~x["line"].rlike(r"^\s*(--.*)?$"))
+    begun = statement_lines(lines.withColumn("line", F.coalesce("line", F.lit("")))).withColumn("line_no", F.get(code, F.lit(0))["line_no"])
+    text = _text(F.filter("lines", lambda x: x["line_no"] >= F.col("line_no")))
+    inserts = begun.withColumn("text", text).filter(F.col("text").rlike(r"(?i)^\s*insert\b"))
+    checked = inserts.withColumn("error", F.pandas_udf(insert_errors, "string")("text", width))
+    return checked.filter(F.col("error").isNotNull()).select(
+        "file_name", (F.col("stmt_no") + 1).cast("int").alias("statement_no"), F.col("line_no").cast("int"), "error"
+    )
 
 
 def _typed_fields(table: str) -> list:

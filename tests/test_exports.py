@@ -124,3 +124,18 @@ def test_results_by_test(spark):
     got = {(r.test_type, r.test): (r.tests, r.complete, r.pending, dict(r.results)) for r in X.results_by_test(status).collect()}
     assert got == {("panel", "Pied"): (3, 2, 1, {"Negative": 2}), ("main", "Albino"): (1, 1, 0, {"Homozygous": 1}),
                    ("panel", "Clown"): (1, 0, 1, {})}
+
+
+def test_label_sheets_show_each_label_in_order(spark, tmp_folder):
+    rows = [(1, 10, 1, 0, "S", i, "panel", f"T{i}", "<i>A</i>") for i in range(6)]
+    rows += [(2, 20, 1, 0, "M", 0, "implied", "Sex", None), (2, 20, 1, 3, "M", 0, "main", "Albino & Co", "C")]
+    specs = spark.createDataFrame([(10, 1, "het  A")], "item_id bigint, specimen_no int, genetics string")
+    sheets = X.label_sheets(X.test_labels(orders(spark), spark.createDataFrame(rows, TESTS), specs)).persist()
+    first, second = sheets.orderBy("order_id").collect()
+    assert (first.labels, first.page_breaks, second.labels, second.page_breaks) == (6, 1, 2, 0)
+    label = "<section><p>Ann Lee</p><p>Order 1</p><p>&lt;i&gt;A&lt;/i&gt;</p><p>Test: T%d</p><p>het  A</p></section>\n"
+    assert "".join(label % i for i in range(5)) + X.PAGE_BREAK + label % 5 in first.html
+    assert second.html.index("Albino &amp; Co") < second.html.index("<p></p><p>Requested Test: Sex</p><p></p>")
+    X.write_documents(sheets, f"{tmp_folder}/html")
+    written = spark.read.text(f"{tmp_folder}/html", wholetext=True)
+    assert {r.order_id: r.value.strip() for r in written.collect()} == {1: first.html.strip(), 2: second.html.strip()}

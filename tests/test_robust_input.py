@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shedlab.functions import phpserial
+from shedlab.functions import phpserial, sqldump
 from shedlab.functions.text import sanitize_text
 from shedlab.operators import exports, pricing
 from shedlab.sources import dump, sheets
@@ -45,6 +45,27 @@ def test_an_unreadable_insert_stops_the_load(spark, bad):
         dump.load_dump(dump_lines(spark, bad)).postmeta.collect()
 
 
+@pytest.mark.parametrize("text, readable", [
+    ("INSERT INTO `x` VALUES (1,NULL,'a\\'b;','it''s'),\n ('2', -1.5, '', 'x');", True),
+    ("insert ignore into x(a, b)values(1,2) on duplicate key update b = 3;", True),
+    ("INSERT INTO x VALUES (1,2,'a');", False),
+    ("INSERT INTO x VALUES (1,2,'a','b') (2,2,'a','b');", False),
+    ("INSERT INTO x VALUES (1,2,'a','b'),;", False),
+    ("INSERT INTO x VALUES (9223372036854775808,2,'a','b');", False),
+    ("INSERT INTO x VALUES (1,2,now(),'b');", False),
+    ("INSERT INTO x SELECT 1;", False),
+])
+def test_inserts_are_read_in_full_or_reported(text, readable):
+    assert (sqldump.insert_error(text, 4) is None) == readable
+
+
+def test_unreadable_inserts_are_listed_with_their_place(spark):
+    lines = ["-- a comment;x", "", "SET x = 1;", "", "-- rows", "INSERT INTO x", "VALUES (1,2,'a;", "INSERT INTO x VALUES (1,2,'a','b');", "insert into x values"]
+    rows = [("A_wc_orders_postmeta.sql", i, line) for i, line in enumerate(lines, 1)] + [("other.sql", 1, lines[7]), ("other.sql", 2, None)]
+    found = dump.dump_errors(spark.createDataFrame(rows, "file_name string, line_no int, line string")).drop("error")
+    assert sorted(map(tuple, found.collect())) == [("A_wc_orders_postmeta.sql", 2, 6), ("A_wc_orders_postmeta.sql", 4, 9), ("other.sql", 1, 1)]
+
+
 def test_customers_are_numbered_once_each(spark):
     n = 300_000
     users = spark.range(n).select(F.col("id").alias("user_id"), F.lit("customer").alias("role"), F.concat(F.lit("N"), F.col("id") % 1000).alias("first_name"), F.lit("L").alias("last_name"), F.lit("e").alias("email"))
