@@ -25,13 +25,13 @@ from shedlab.operators import results as R
 from shedlab.schemas import RESULT_KEY
 
 EDIT_COLUMNS = ["seq", "ts", "editor_id", "item_id", "kind", "specimen_no", "slot", "result"]
+RESULT_COLUMNS = [*RESULT_KEY, "result", "last_seq"]
 LOG_BUCKETS = 64
 
 
 def key_bucket():
     """Hash bucket of a result key, the partition column of the edit log."""
     return F.pmod(F.xxhash64(*RESULT_KEY), F.lit(LOG_BUCKETS)).cast("int")
-RESULT_COLUMNS = [*RESULT_KEY, "result", "last_seq"]
 
 
 def edit_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
@@ -57,7 +57,8 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
 class ResultSync:
     """State layout of a results sync under ``root``:
     ``edit_log`` (edits by batch), ``snapshots/batch_id=N`` (results after
-    batch N) and ``outcomes/batch_id=N`` (outcome of each new edit)."""
+    batch N) and ``outcomes/batch_id=N`` (outcome of each new edit and of
+    those that it changed)."""
 
     def __init__(self, spark: SparkSession, root: str, stored: DataFrame):
         self.spark = spark
@@ -88,19 +89,21 @@ class ResultSync:
         prior_log = None
         if earlier and buckets:
             prior_log = (
-                spark.read.option("basePath", self.log).parquet(*[os.path.join(self.log, f"batch_id={i}") for i in earlier])
+                spark.read.schema(incoming.schema).option("basePath", self.log).parquet(*[os.path.join(self.log, f"batch_id={i}") for i in earlier])
                 .filter(F.col("key_bucket").isin(buckets)).select(*EDIT_COLUMNS, "key_bucket")
             )
         fresh = incoming if prior_log is None else incoming.join(prior_log.select("seq"), "seq", "left_anti")
         fresh.write.mode("overwrite").partitionBy("key_bucket").parquet(log_dir)
-        fresh = spark.read.parquet(log_dir).select(*EDIT_COLUMNS)
-        touched = fresh.select(*RESULT_KEY).distinct()
+        # A batch of redelivered edits only leaves no file to take a schema from.
+        fresh = spark.read.schema(incoming.schema).parquet(log_dir).select(*EDIT_COLUMNS)
+        touched = fresh.groupBy(*RESULT_KEY).agg(F.min("seq").alias("_from"))
         history = fresh if prior_log is None else prior_log.drop("key_bucket").join(
             touched, RESULT_KEY, "left_semi"
         ).unionByName(fresh)
         base = self.stored.join(touched, RESULT_KEY, "left_semi")
         redone = R.apply_result_edits(history, base)
-        outcomes = R.edit_outcomes(history, base).join(fresh.select("seq"), "seq", "left_semi").select(
+        # A late edit can change what became of those numbered after it.
+        outcomes = R.edit_outcomes(history, base).join(touched, RESULT_KEY).filter("seq >= _from").select(
             "seq", *RESULT_KEY, "outcome"
         )
         previous = self.snapshot(before=batch_id)
@@ -130,6 +133,13 @@ def synced_results(spark: SparkSession, root: str, stored: DataFrame) -> DataFra
     return snap
 
 
+def synced_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each edit so far: of its outcomes, the newest batch's."""
+    written = spark.read.parquet(os.path.join(root, "outcomes"))
+    newest = written.groupBy("seq").agg(F.max_by(F.struct(*RESULT_KEY, "outcome"), "batch_id").alias("r"))
+    return newest.select("seq", "r.*")
+
+
 # ---------------------------------------------------------------- debouncing
 
 def debounce_stream(edits: DataFrame, sink: str, checkpoint: str, gap: str = "300 milliseconds",

@@ -42,8 +42,21 @@ def test_sync_equals_batch_across_restarts(spark, data_dir, tmp_folder):
     got = sorted(map(tuple, S.synced_results(spark, state, stored).collect()))
     want = sorted(map(tuple, R.apply_result_edits(edits, stored).collect()))
     assert got == want
-    outcomes = spark.read.parquet(os.path.join(state, "outcomes"))
-    assert outcomes.count() == outcomes.select("seq").distinct().count()
+    outcomes = sorted(map(tuple, S.synced_outcomes(spark, state).collect()))
+    assert outcomes == sorted(map(tuple, R.edit_outcomes(edits, stored).select("seq", *R.RESULT_KEY, "outcome").collect()))
+
+
+def test_a_late_edit_corrects_the_outcomes_after_it(spark, tmp_folder):
+    schema = "seq bigint, ts timestamp, editor_id bigint, item_id bigint, kind string, specimen_no int, slot int, result string"
+    edit = lambda seq, result, item=1: (seq, None, 5, item, "M", 1, 0, result)
+    stored = spark.createDataFrame([(1, "M", 1, 0, "Old")], "item_id bigint, kind string, specimen_no int, slot int, result string")
+    batches = [[edit(10, "New"), edit(8, "Old"), edit(11, "", 2)], [edit(9, "New"), edit(7, "X", 2)], [edit(9, "New")]]
+    sync = S.ResultSync(spark, tmp_folder, stored)
+    for i, rows in enumerate(batches):
+        sync.apply_batch(spark.createDataFrame(rows, schema), i)
+    outcomes = {r.seq: r.outcome for r in S.synced_outcomes(spark, tmp_folder).collect()}
+    assert outcomes == {7: "written", 8: "unchanged", 9: "written", 10: "unchanged", 11: "deleted"}
+    assert [(r.item_id, r.result, r.last_seq) for r in S.synced_results(spark, tmp_folder, stored).collect()] == [(1, "New", 9)]
 
 
 def test_debounce_stream_equals_batch(spark, data_dir, tmp_folder):
