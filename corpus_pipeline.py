@@ -34,8 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes from each source the words that its weight asks for."""
-    mixed = mixing.take(docs, mixing.mix(docs.withColumn("size", mixing.word_count("text"))))
-    return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
+    rows = mixing.numbered(docs)
+    mixed = mixing.take(rows, mixing.mix(rows.withColumn("size", mixing.word_count("text"))), key="_row")
+    return mixed.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

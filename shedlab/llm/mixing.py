@@ -53,6 +53,15 @@ def budgets(sources: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs
     return leveled.withColumn("target", F.coalesce(F.least(limit, shared["level"] * F.col("weight")), limit)).drop("_level", "_open")
 
 
+def numbered(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with a key of its own for each row, ``_row``, and a checksum of its text, ``_version``.
+
+    Ids may be null or shared, so only these tell rows apart.  The rows are
+    written, as their numbers could differ if they were computed again.
+    """
+    return written_table(docs.withColumn("_version", F.xxhash64(text)).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3, seed: int = SEED,
         doc_id: str = "doc_id", source: str = "source", size: str = "size") -> DataFrame:
     """How much of each document the mix takes.
@@ -62,33 +71,38 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float
     repeats: 2.5 times the size means two whole copies and half of a third.
     The sum over a source is its target, rounded down.  The order depends on
     ids, sizes and the seed only, so reruns agree; rows equal in all of these
-    are interchangeable.  A null size counts as 0; a null source is a source.
+    are interchangeable.  Documents from :func:`numbered` are told apart by
+    their texts too, and keep their ``_row`` for :func:`take`.  A null size
+    counts as 0; a null source is a source.
     """
-    slim = written_table(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.coalesce(size, F.lit(0)).cast("bigint").alias("size")), "sizes")
+    version, row = ([c] if c in docs.columns else [] for c in ("_version", "_row"))
+    slim = written_table(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.coalesce(size, F.lit(0)).cast("bigint").alias("size"), *version, *row), "sizes")
     totals = slim.groupBy("source").agg(F.sum("size").alias("source_size"))
     steps = slim.count() // BUCKET_ROWS + 1
     # Joins and groups need a key that is never null.
     named = lambda df: df.withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    keyed = named(slim).withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "size"))
-    summed = running_sum(keyed, ["_source"], ["_key", "doc_id", "size"], "size", F.floor((F.col("_key") / 2.0**64 + 0.5) * steps), "_upto")
+    keyed = named(slim).withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "size", *version))
+    summed = running_sum(keyed, ["_source"], ["_key", "doc_id", "size", *version, *row], "size", F.floor((F.col("_key") / 2.0**64 + 0.5) * steps), "_upto")
     planned = named(budgets(totals, weights, max_epochs)).drop("source", "weight")
     whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     rest = F.floor("target") - whole * F.col("source_size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - (F.col("_upto") - F.col("size"))))
     return summed.join(planned, "_source").select(
-        "doc_id", "source", "size", "source_size", "target", (whole * F.col("size") + part).cast("bigint").alias("taken")
+        "doc_id", "source", "size", "source_size", "target", (whole * F.col("size") + part).cast("bigint").alias("taken"), *row
     )
 
 
-def take(docs: DataFrame, taken: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def take(docs: DataFrame, taken: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` as the mix takes them: a row for each whole copy,
     and one with the first words of the text for a part.
 
-    Documents without a word take no room, so each stays once.  Rows that
-    share an id share what is taken of it; a null id is an id like any other.
+    Documents without a word take no room, so each stays once.  ``key`` must
+    tell all rows apart, as ``_row`` of :func:`numbered` does; two rows of
+    ``taken`` under one key are an error.
     """
-    plan = taken.groupBy("doc_id").agg(F.first("size").alias("_size"), F.first("taken").alias("_taken"))
-    joined = docs.join(plan, docs[doc_id].eqNullSafe(plan["doc_id"])).drop(plan["doc_id"])
+    only = lambda c: F.when(F.count("*") == 1, F.first(c)).otherwise(F.raise_error(F.lit(f"{key} doesn't tell all rows apart")))
+    plan = taken.groupBy(F.col(key).alias("_key")).agg(only("size").alias("_size"), only("taken").alias("_taken"))
+    joined = docs.join(plan, docs[key].eqNullSafe(plan["_key"])).drop("_key")
     copies = F.when(F.col("_size") == 0, F.lit(1)).otherwise(F.ceil(F.col("_taken") / F.col("_size"))).cast("int")
     words = F.col("_taken") - F.col("_copy") * F.col("_size")
     beginning = F.array_join(F.slice(F.split(text, WORD_END), F.lit(1), F.greatest(words, F.lit(0)).cast("int")), "")

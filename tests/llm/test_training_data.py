@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shedlab.llm import chat, digest, fixity, langid, mixing, packing, topk
 from shedlab.session import written_table
 
@@ -49,6 +50,18 @@ def test_taken_documents_hold_the_words_taken(spark):
     assert sorted(str(r.text) for r in mixing.take(docs, taken).collect()) == [" a b", " a b\nc ", "None"]
 
 
+def test_rows_without_an_id_of_their_own_keep_the_budgets(spark):
+    rows = [(None if i % 3 else i // 60, " ".join([f"t{i}"] * (1 + i % 7)), f"s{i % 3}", 0) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars bigint")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    sizes = docs.withColumn("size", mixing.word_count("text"))
+    targets = {r.source: r.target for r in mixing.mix(sizes).collect()}
+    for source, target in targets.items():
+        assert sum(len(r.text.split()) for r in mixed if r.source == source) == int(target + 1e-9)
+    again = corpus_pipeline.mix_sources(spark, docs.repartition(5, "text"), "").collect()
+    assert sorted(r.text for r in again) == sorted(r.text for r in mixed)
+
+
 @needs_vocabulary
 def test_packing_is_gapless_and_keeps_every_token(spark):
     ranks = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
