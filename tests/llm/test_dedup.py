@@ -65,7 +65,6 @@ def without_repeats(docs, min_words):
                     if run in seen:
                         gone.update(range(filled[a], filled[b] + 1))
                     seen.add(run)
-                    break
         out[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone) if gone else text
     return out
 
@@ -79,6 +78,13 @@ def test_repeated_line_runs_equal_brute_force(spark):
         assert {r.doc_id: r.text for r in found.collect()} == without_repeats(docs, min_words)
 
 
+def test_short_last_line_of_a_copy_goes_too(spark):
+    text = " ".join(f"w{i}" for i in range(30)) + "\nThe end."
+    rows = [(1, text, ""), (2, text, ""), (3, text + "\nOr not.", ""), (4, text[:-1], "")]
+    found = line_runs.drop_repeated_runs(spark.createDataFrame(rows, DOCS))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: text, 2: "", 3: "Or not.", 4: "The end"}
+
+
 def test_equal_rows_are_one_document_for_line_runs(spark):
     rows = [(1, "a b\nc d", "x")] * 2 + [(None, "a b\ne f", "x")]
     found = line_runs.drop_repeated_runs(spark.createDataFrame(rows, DOCS), 2).collect()
