@@ -9,7 +9,7 @@ language with the smallest total wins.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,9 @@ UNDETERMINED = "und"
 #: Bytes compressed at once.  Longer pieces would mostly refer to themselves, not to the dictionary.
 SEGMENT = 1024
 LEVEL = 6
+#: Least margin of a text of fewer than so many bytes.  Measured on labelled texts of each length, with and
+#: without their own language among the dictionaries; in a few words, one byte is already a margin of 0.03 or more.
+MARGINS = ((40, 0.03), (160, 0.1), (float("inf"), 0.06))
 NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -64,12 +67,12 @@ class Classifier:
     """Chooses among the languages of ``dictionaries``; of equals, the first.
 
     A prediction is rejected if the text has no letter, or if its margin is
-    below ``min_margin`` although it has ``min_bytes`` of words: a shorter text
-    often fits two languages equally well and is given the benefit of the doubt.
+    below that of its length in ``margins``: (bytes, margin) in rising order.
+    Two languages that fit equally well are no answer, however short the text.
     """
 
-    def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float = 0.002, min_bytes: int = 200):
-        self.min_margin, self.min_bytes = min_margin, min_bytes
+    def __init__(self, dictionaries: Mapping[str, bytes], margins: Sequence[tuple[float, float]] = MARGINS):
+        self.margins = margins
         self.names = list(dictionaries)
         self.coders = []
         for name in self.names:
@@ -88,7 +91,7 @@ class Classifier:
         sizes = np.array([sum(len(c.compress(p)) for p in parts) for c in self.coders])
         order = np.argsort(sizes, kind="stable")
         margin = float(1 - sizes[order[0]] / sizes[order[1]]) if len(order) > 1 else 1.0
-        return self.names[order[0]], margin, margin < self.min_margin and len(data) >= self.min_bytes
+        return self.names[order[0]], margin, margin < next(least for size, least in self.margins if len(data) < size)
 
 
 def language(text: str | Column, dictionaries: Mapping[str, bytes]) -> Column:

@@ -107,6 +107,15 @@ def test_language_is_learned_from_samples(spark):
     assert langid.fit_dictionaries(learn.limit(0)) == {}
 
 
+def test_text_in_no_learned_language_is_rejected_at_every_length():
+    rng = random.Random(7)
+    sound = {"aa": ["lumo", "tari", "veno", "sila"], "bb": ["krag", "dorn", "thul", "grok"], "other": ["quix", "zewp", "yjaf", "phib"]}
+    text = lambda lang, n: " ".join("".join(rng.choice(sound[lang]) for _ in range(2)) for _ in range(n))
+    model = langid.Classifier({lang: langid.normalised(text(lang, 2000)) for lang in ("aa", "bb")})
+    for n in (4, 10, 20, 40, 200):
+        assert [model.predict(text(lang, n))[2] for lang in sound] == [False, False, True]
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD", 7)
     monkeypatch.setattr(topk, "QUERY_BLOCK", 3)
