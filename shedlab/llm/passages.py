@@ -7,31 +7,33 @@ it agrees.
 
 A run of words that many documents share is linked to the first document that
 has it, not to all others, so the links grow with the text and not with the
-square of the copies.
+square of the copies.  The parts of a passage can stand first in different
+documents, so longer runs of seeds are linked too, each to its own first one.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shedlab.session import written_table
 
 #: Words of a seed; of so many seeds in a row, the one with the least hash is kept.
 SEED_WORDS, SEED_WINDOW = 5, 12
-#: What a seed adds to its chain, and what each character between two seeds costs.
-SEED_GAIN, GAP_COST = 40.0, 0.2
+#: Seeds in a row that are linked together, besides single ones; 50 words have some seven.
+RUNS = (2, 3, 4, 5, 6, 8)
+#: What a seed adds to its chain, and what each word between two seeds costs in either text.
+SEED_GAIN, GAP_COST = 40.0, 1.2
 #: Equal seeds in a row that make a repetition a passage of its own, of some 50 words.
 LONG_REPEAT = 30
-#: Seeds of the shortest chain worth aligning: any 50 equal words have three, and a single one is mostly chance.
-CHAIN_SEEDS = 2
-#: Characters around a chain in which its passage may go on.
-MARGIN = 300
+#: Characters around a chain that are compared first, and how many times more each time that the texts still agree there.
+MARGIN, WIDER = 100, 10
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: A number for each byte, capital and small letters alike.
@@ -40,7 +42,7 @@ BYTE[ord("A") : ord("Z") + 1] = BYTE[ord("a") : ord("z") + 1]
 
 
 def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, character where it begins, times in a row) of the seeds of a text.
+    """(hash, character and word where it begins) of the seeds of a text.
 
     A word or phrase said over and over gives equal seeds in a row, which count as one."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
@@ -67,7 +69,7 @@ def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # A long repetition is sought among long ones, not where the phrase is first said twice.
     found = np.where(times < LONG_REPEAT, seeds[chosen[new]], ~seeds[chosen[new]])
     characters = np.cumsum((data & 0xC0) != 0x80) - 1
-    return found.view(np.int64), characters[starts[chosen[new]]], times
+    return found.view(np.int64), characters[starts[chosen[new]]], chosen[new]
 
 
 def seed_table(docs: DataFrame) -> DataFrame:
@@ -78,13 +80,25 @@ def seed_table(docs: DataFrame) -> DataFrame:
                 found = [text_seeds(v.as_py() or "") for v in part.column(1)]
                 rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
                 columns = [np.concatenate(c) for c in zip(*found)]
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0]), part.column(0).take(pa.array(rows)), *(pa.array(c.astype(np.int32)) for c in columns[1:])], names=["seed", "doc_id", "at", "times"])
+                number = np.concatenate([np.arange(len(f[0])) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0]), part.column(0).take(pa.array(rows)), *(pa.array(c.astype(np.int32)) for c in (*columns[1:], number))], names=["seed", "doc_id", "at", "word", "number"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, f"seed bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int, times int")
+    return docs.select("doc_id", "text").mapInArrow(find, f"seed bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int, word int, number int")
 
 
-def chains(xs: Sequence[int], ys: Sequence[int], times: Sequence[int]) -> list[tuple[int, int, int, int]]:
-    """Collinear chains of the matches (x, y), each of so many seeds: (first x, first y, last x, last y).
+def linked_runs(shared: DataFrame) -> DataFrame:
+    """(key, doc_id, at, word) of the seeds and of the RUNS that begin with each.
+
+    A run that two documents share has only seeds that they share, so others aren't needed."""
+    ahead = Window.partitionBy("doc_id").orderBy("number")
+    runs = shared.withColumn("next", F.collect_list(F.struct("seed", "number")).over(ahead.rowsBetween(0, max(RUNS) - 1)))
+    whole = lambda n: F.element_at("next", n)["number"] == F.col("number") + n - 1
+    longer = [F.when((F.size("next") >= n) & whole(n), F.xxhash64(F.slice("next.seed", 1, n))) for n in RUNS]
+    return runs.select(F.explode(F.array_compact(F.array("seed", *longer))).alias("key"), "doc_id", "at", "word")
+
+
+def chains(xs: Sequence[int], ys: Sequence[int]) -> list[tuple[int, int]]:
+    """Collinear chains of the matches (x, y), in words: the numbers of the first and the last match of each.
 
     A match continues the best chain that ends before it in both texts, unless
     the gap costs more than the chain is worth.  The gap cost is a sum over both
@@ -114,13 +128,12 @@ def chains(xs: Sequence[int], ys: Sequence[int], times: Sequence[int]) -> list[t
     for i in sorted(range(len(xs)), key=score.__getitem__, reverse=True):
         if i in used:
             continue
-        first, seeds = i, times[i]
+        first = i
         used.add(i)
         while before[first] >= 0 and before[first] not in used:
-            first, seeds = before[first], seeds + times[before[first]]
+            first = before[first]
             used.add(first)
-        if seeds >= CHAIN_SEEDS:
-            found.append((xs[first], ys[first], xs[i], ys[i]))
+        found.append((first, i))
     return found
 
 
@@ -130,12 +143,12 @@ def chain_table(matches: DataFrame) -> DataFrame:
     def link(part: pa.Table) -> pa.Table:
         part = part.sort_by("source_id")
         sources = part["source_id"].to_pylist()
-        x, y, n = (part[c].to_pylist() for c in ("at", "source_at", "times"))
+        x, y = (part[c].to_pylist() for c in ("word", "source_word"))
         edges = [i for i in range(len(x)) if not i or sources[i] != sources[i - 1]] + [len(x)]
-        rows = [(a, *chain) for a, b in zip(edges, edges[1:]) for chain in chains(x[a:b], y[a:b], n[a:b])]
-        which = pa.array([r[0] for r in rows], pa.int64())
-        spans = {n: pa.array([r[i + 1] for r in rows], pa.int32()) for i, n in enumerate(["x0", "y0", "x1", "y1"])}
-        return pa.table({"doc_id": part["doc_id"].take(which), "source_id": part["source_id"].take(which), **spans})
+        rows = [(a + first, a + last) for a, b in zip(edges, edges[1:]) for first, last in chains(x[a:b], y[a:b])]
+        first, last = (pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1))
+        spans = {name: part[c].take(which) for name, c, which in (("x0", "at", first), ("y0", "source_at", first), ("x1", "at", last), ("y1", "source_at", last))}
+        return pa.table({"doc_id": part["doc_id"].take(first), "source_id": part["source_id"].take(first), **spans})
 
     kind = matches.schema["doc_id"].dataType.simpleString()
     return matches.groupBy("doc_id").applyInArrow(link, f"doc_id {kind}, source_id {kind}, x0 int, y0 int, x1 int, y1 int")
@@ -154,38 +167,49 @@ def common_words(a: Sequence[str], b: Sequence[str]) -> int:
     return len(a) - row.bit_count()
 
 
-def extended(a: Sequence[str], b: Sequence[str], drop: int = 4) -> int:
+def extended(a: Sequence[str], b: Sequence[str], drop: int = 4) -> tuple[int, bool]:
     """How many words two texts go on alike: up to where matches outweigh
-    differences most, given up once ``drop`` more differ than agree."""
+    differences most, given up once ``drop`` more differ than agree; and
+    whether it was given up before a text ended."""
     score = best = length = 0
     for i, (x, y) in enumerate(zip(a, b), 1):
         score += 1 if x == y else -2
         if score > best:
             best, length = score, i
         elif score < best - 2 * drop:
-            break
-    return length
+            return length, True
+    return length, False
 
 
-def align(a: str, b: str, a0: int, b0: int, a1: int, b1: int) -> tuple[int, int, int, int, int, float]:
+def align(a: str, b: str, a0: int, b0: int, a1: int, b1: int, cut: Sequence[tuple[bool, bool]] = ((False, False), (False, False)),
+          min_words: int = 1) -> tuple[int, int, int, int, int, float] | None:
     """The passage around a chain that leads from characters a0 and b0 to the seeds at a1 and b1.
 
     Returns its characters (from, to) in ``a`` and in ``b``, its words in ``a``
-    and the share of words that agree in order.
+    and the share of words that agree in order; words and share are 0 if it
+    has fewer than ``min_words``.  ``cut`` tells of ``a`` and ``b`` whether
+    more text stands before and after.  None means that more of it is needed.
     """
     sides = []
-    for text, first, last in ((a, a0, a1), (b, b0, b1)):
+    for text, first, last, (before, after) in ((a, a0, a1, cut[0]), (b, b0, b1, cut[1])):
         head, body, tail = text[:first].split(), text[first:last].split(), text[last:].split()
-        sides.append((head, body + tail[:SEED_WORDS], tail[SEED_WORDS:]))
-    (head_a, body_a, tail_a), (head_b, body_b, tail_b) = ([[w.lower() for w in part] for part in side] for side in sides)
-    left, right = extended(head_a[::-1], head_b[::-1]), extended(tail_a, tail_b)
-    spans, lengths = [], []
+        # The outermost word may be cut in two.
+        head, tail = head[before:], tail[: len(tail) - after]
+        sides.append((head, body + tail[:SEED_WORDS], tail[SEED_WORDS:], after and len(tail) < SEED_WORDS))
+    (head_a, body_a, tail_a), (head_b, body_b, tail_b) = ([[w.lower() for w in part] for part in side[:3]] for side in sides)
+    (left, left_ends), (right, right_ends) = extended(head_a[::-1], head_b[::-1]), extended(tail_a, tail_b)
+    more = lambda x, y, end: all(c[end] for part, c in ((x, cut[0]), (y, cut[1])) if len(part) == min(len(x), len(y)))
+    if any(side[3] for side in sides) or not left_ends and more(head_a, head_b, 0) or not right_ends and more(tail_a, tail_b, 1):
+        return None
+    lengths = [left + len(body) + right for body in (body_a, body_b)]
+    if lengths[0] < min_words:
+        return 0, 0, 0, 0, 0, 0.0
+    spans = []
     inside = [h[len(h) - left :] + m + t[:right] for h, m, t in ((head_a, body_a, tail_a), (head_b, body_b, tail_b))]
-    for text, first, (head, body, _) in ((a, a0, sides[0]), (b, b0, sides[1])):
-        skip, size = len(head) - left, left + len(body) + right
+    for text, (head, *_), size, (before, _) in ((a, sides[0], lengths[0], cut[0]), (b, sides[1], lengths[1], cut[1])):
         places = word_places(text)
+        skip = len(head) - left + (before and len(places) > 0)
         spans += [places[skip][0], places[skip + size - 1][1]]
-        lengths.append(size)
     return *spans, lengths[0], common_words(*inside) / max(lengths)
 
 
@@ -206,38 +230,64 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
     smaller ``doc_id``.  At least ``min_words`` words are needed, of which
     ``min_similarity`` agree in order.  Letter case and the kind of white space
     don't count.  Rows with a null id or text take no part; rows that share an
-    id count as one document, whose text is the smallest.
+    id count as one document, whose text is the one with the least checksum.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    version = F.xxhash64("text")
+    several = written_table(docs.groupBy("doc_id").agg(F.min(version).alias("version"), F.max(version).alias("other")).filter("version < other").drop("other"), "versions")
+    docs = docs.join(several, "doc_id", "left").filter(F.col("version").isNull() | (F.col("version") == version)).drop("version")
     seeds = written_table(seed_table(docs), "seeds")
     shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).filter("source_id < last_id")
-    shared = written_table(seeds.join(shared.drop("last_id"), "seed"), "shared-seeds")
-    origins = shared.filter("doc_id = source_id").groupBy("seed").agg(F.min("at").alias("source_at"))
-    matches = shared.filter("doc_id != source_id").join(origins, "seed").select("doc_id", "source_id", "at", "source_at", "times")
+    shared = written_table(seeds.join(shared.select("seed"), "seed").distinct(), "shared-seeds")
+    runs = written_table(linked_runs(shared), "runs")
+    origins = runs.groupBy("key").agg(F.min(F.struct("doc_id", "at", "word")).alias("source"), F.max("doc_id").alias("last_id")).filter("source.doc_id < last_id")
+    places = ["doc_id", "at", "word", F.col("source.doc_id").alias("source_id"), F.col("source.at").alias("source_at"), F.col("source.word").alias("source_word")]
+    matches = runs.join(origins.drop("last_id"), "key").filter("doc_id != source.doc_id").select(*places).distinct()
     linked = written_table(chain_table(matches).withColumn("chain", F.monotonically_increasing_id()), "chains")
+    margin, found = MARGIN, []
+    while True:
+        aligned = written_table(aligned_chains(linked, docs, margin, min_words, min_similarity), "aligned")
+        found.append(aligned.filter("start IS NOT NULL").drop("chain", "x0", "y0", "x1", "y1"))
+        linked = aligned.filter("start IS NULL").select("doc_id", "source_id", "x0", "y0", "x1", "y1", "chain")
+        if not linked.head(1):
+            break
+        margin *= WIDER
+    # Two chains of one passage lead to the same rows.
+    return reduce(DataFrame.unionByName, found).select("doc_id", "start", "length", "source_id", "source_start", "source_length", "words", "similarity").distinct()
+
+
+def aligned_chains(linked: DataFrame, docs: DataFrame, margin: int, min_words: int, min_similarity: float) -> DataFrame:
+    """The passages of chains, and with a null ``start`` the chains whose
+    texts still agree ``margin`` characters away."""
 
     def side(name: str, of: str, first: str, last: str) -> DataFrame:
-        start = F.greatest(F.lit(0), F.col(first) - MARGIN)
-        return linked.select("chain", F.lit(name).alias("side"), F.col(of).alias("doc_id"), start.alias("start"), (F.col(last) + MARGIN - start).alias("length"))
+        start = F.greatest(F.lit(0), F.col(first) - margin)
+        return linked.select("chain", F.lit(name).alias("side"), F.col(of).alias("doc_id"), start.alias("start"), (F.col(last) + margin - start).alias("size"))
 
     wanted = side("a", "doc_id", "x0", "x1").unionByName(side("b", "source_id", "y0", "y1"))
-    cut = wanted.join(docs, "doc_id").select("chain", "side", F.substr("text", F.col("start") + 1, F.col("length")).alias("part"), "start")
-    of = lambda name: F.min(F.when(F.col("side") == name, F.struct("part", "start"))).alias(name)
+    part = F.substr("text", F.col("start") + 1, F.col("size"))
+    cut = wanted.join(docs, "doc_id").select("chain", "side", part.alias("part"), "start", (F.length("text") > F.col("start") + F.col("size")).alias("after"))
+    of = lambda name: F.min(F.when(F.col("side") == name, F.struct("part", "start", "after"))).alias(name)
     pairs = cut.groupBy("chain").agg(of("a"), of("b")).join(linked, "chain")
+    kept = ["doc_id", "source_id", "x0", "y0", "x1", "y1", "chain"]
+    numbers = ["start", "length", "source_start", "source_length", "words", "similarity"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for i, r in enumerate(batch.select(["a", "b", "x0", "y0", "x1", "y1"]).to_pylist()):
-                (a, a_start), (b, b_start) = r["a"].values(), r["b"].values()
-                a_from, a_to, b_from, b_to, words, alike = align(a, b, r["x0"] - a_start, r["y0"] - b_start, r["x1"] - a_start, r["y1"] - b_start)
-                if words >= min_words and alike >= min_similarity:
+                (a, a_start, a_after), (b, b_start, b_after) = r["a"].values(), r["b"].values()
+                ends = (a_start > 0, a_after), (b_start > 0, b_after)
+                passage = align(a, b, r["x0"] - a_start, r["y0"] - b_start, r["x1"] - a_start, r["y1"] - b_start, ends, min_words)
+                if passage is None:
+                    rows.append((i, *[None] * 6))
+                elif passage[4] >= min_words and passage[5] >= min_similarity:
+                    a_from, a_to, b_from, b_to, words, alike = passage
                     rows.append((i, a_start + a_from, a_to - a_from, b_start + b_from, b_to - b_from, words, alike))
             which, *values = zip(*rows) if rows else [()] * 7
-            ids = [batch.column(n).take(pa.array(which, pa.int64())) for n in ("doc_id", "source_id")]
-            numbers = [pa.array(v, pa.float64() if n == "similarity" else pa.int32()) for n, v in zip(("start", "length", "source_start", "source_length", "words", "similarity"), values)]
-            yield pa.RecordBatch.from_arrays([ids[0], *numbers[:2], ids[1], *numbers[2:]], names=names)
+            known = [batch.column(n).take(pa.array(which, pa.int64())) for n in kept]
+            yield pa.RecordBatch.from_arrays([*known, *(pa.array(v, pa.float64() if n == "similarity" else pa.int32()) for n, v in zip(numbers, values))], names=[*kept, *numbers])
 
-    names = ["doc_id", "start", "length", "source_id", "source_start", "source_length", "words", "similarity"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return pairs.mapInArrow(compare, f"doc_id {kind}, start int, length int, source_id {kind}, source_start int, source_length int, words int, similarity double")
+    schema = f"doc_id {kind}, source_id {kind}, x0 int, y0 int, x1 int, y1 int, chain bigint, start int, length int, source_start int, source_length int, words int, similarity double"
+    return pairs.mapInArrow(compare, schema)

@@ -107,6 +107,18 @@ def test_repeated_passages_are_found_and_clean_text_is_not(spark):
     assert texts[1][exact.source_start : exact.source_start + exact.source_length] == " ".join(shared)
 
 
+def test_passage_whose_parts_stand_first_elsewhere_is_found(spark):
+    for seed in range(3):
+        rng = random.Random(seed)
+        shared, long = words(rng, 60, 10_000), [f"https://a.test/{'x' * 80}/{i}" for i in words(rng, 60, 10_000)]
+        around = lambda middle: " ".join(words(rng, 80, 10_000) + middle + words(rng, 80, 10_000))
+        rows = [(i, around(part), "") for i, part in enumerate([shared[:30], shared[30:], shared, shared, long, long], 1)]
+        found = {r.doc_id: r for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+        assert {i: (r.source_id, r.words) for i, r in found.items()} == {4: (3, 60), 6: (5, 60)}
+        for r in found.values():
+            assert rows[r.doc_id - 1][1][r.start : r.start + r.length] == " ".join(shared if r.doc_id == 4 else long)
+
+
 def test_common_words_is_the_longest_common_subsequence():
     assert passages.common_words("a b c d e".split(), "x b d c e".split()) == 3
     assert passages.common_words([], ["a"]) == 0
