@@ -86,15 +86,19 @@ def seed_table(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, f"seed bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int, word int, number int")
 
 
-def linked_runs(shared: DataFrame) -> DataFrame:
-    """(key, doc_id, at, word) of the seeds and of the RUNS that begin with each.
+def split_runs(shared: DataFrame) -> DataFrame:
+    """(key, doc_id, at, word) of the RUNS of seeds that don't stand in a row where each seed stands first.
 
-    A run that two documents share has only seeds that they share, so others aren't needed."""
-    ahead = Window.partitionBy("doc_id").orderBy("number")
-    runs = shared.withColumn("next", F.collect_list(F.struct("seed", "number")).over(ahead.rowsBetween(0, max(RUNS) - 1)))
-    whole = lambda n: F.element_at("next", n)["number"] == F.col("number") + n - 1
-    longer = [F.when((F.size("next") >= n) & whole(n), F.xxhash64(F.slice("next.seed", 1, n))) for n in RUNS]
-    return runs.select(F.explode(F.array_compact(F.array("seed", *longer))).alias("key"), "doc_id", "at", "word")
+    The others are left out: the document where their seeds stand first is also the first that has the run."""
+    in_doc = Window.partitionBy("doc_id").orderBy("number")
+    before = lambda c: F.lag(c).over(in_doc)
+    follows = (before("source.doc_id") == F.col("source.doc_id")) & (before("source.number") == F.col("source.number") - 1)
+    parts = shared.withColumn("follows", follows).withColumn("part", F.count_if(~F.col("follows")).over(in_doc))
+    runs = parts.withColumn("next", F.collect_list(F.struct("seed", "number", "part")).over(in_doc.rowsBetween(0, max(RUNS) - 1)))
+    last = lambda n: F.get("next", F.lit(n - 1))
+    split = lambda n: (last(n)["number"] == F.col("number") + n - 1) & (last(n)["part"] != F.col("part"))
+    keys = F.array(*(F.when(split(n), F.xxhash64(F.slice("next.seed", 1, n))) for n in RUNS))
+    return runs.select(F.explode(F.array_compact(keys)).alias("key"), "doc_id", "at", "word")
 
 
 def chains(xs: Sequence[int], ys: Sequence[int]) -> list[tuple[int, int]]:
@@ -141,7 +145,8 @@ def chain_table(matches: DataFrame) -> DataFrame:
     """Chains of each document and each earlier one that it shares seeds with."""
 
     def link(part: pa.Table) -> pa.Table:
-        part = part.sort_by("source_id")
+        # A seed and a run that begins with it can have the same place.
+        part = part.group_by(part.column_names).aggregate([]).sort_by("source_id")
         sources = part["source_id"].to_pylist()
         x, y = (part[c].to_pylist() for c in ("word", "source_word"))
         edges = [i for i in range(len(x)) if not i or sources[i] != sources[i - 1]] + [len(x)]
@@ -237,12 +242,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
     several = written_table(docs.groupBy("doc_id").agg(F.min(version).alias("version"), F.max(version).alias("other")).filter("version < other").drop("other"), "versions")
     docs = docs.join(several, "doc_id", "left").filter(F.col("version").isNull() | (F.col("version") == version)).drop("version")
     seeds = written_table(seed_table(docs), "seeds")
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).filter("source_id < last_id")
-    shared = written_table(seeds.join(shared.select("seed"), "seed").distinct(), "shared-seeds")
-    runs = written_table(linked_runs(shared), "runs")
-    origins = runs.groupBy("key").agg(F.min(F.struct("doc_id", "at", "word")).alias("source"), F.max("doc_id").alias("last_id")).filter("source.doc_id < last_id")
-    places = ["doc_id", "at", "word", F.col("source.doc_id").alias("source_id"), F.col("source.at").alias("source_at"), F.col("source.word").alias("source_word")]
-    matches = runs.join(origins.drop("last_id"), "key").filter("doc_id != source.doc_id").select(*places).distinct()
+    first = lambda rows, key, *place: rows.groupBy(key).agg(F.min(F.struct("doc_id", *place)).alias("source"), F.max("doc_id").alias("last_id")).filter("source.doc_id < last_id").drop("last_id")
+    shared = written_table(seeds.join(first(seeds, "seed", "number", "at", "word"), "seed").distinct(), "shared-seeds")
+    runs = written_table(split_runs(shared), "runs")
+    places = ["doc_id", "at", "word", *(F.col(f"source.{c}").alias(f"source_{n}") for c, n in (("doc_id", "id"), ("at", "at"), ("word", "word")))]
+    matches = shared.select(*places).unionByName(runs.join(first(runs, "key", "at", "word"), "key").select(*places)).filter("doc_id != source_id")
     linked = written_table(chain_table(matches).withColumn("chain", F.monotonically_increasing_id()), "chains")
     margin, found = MARGIN, []
     while True:
