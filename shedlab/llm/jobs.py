@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shedlab.llm import langid, line_runs, mixing, packing, passages, simhash, topk
+from shedlab.llm import infill, langid, line_runs, mixing, packing, passages, simhash, topk, toxicity
 from shedlab.session import written_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -22,13 +22,16 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
 
 
+def held_out() -> Column:
+    """A quarter of the documents, chosen by a checksum of their id, from which nothing is learned."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Language of every document.  A quarter of the documents, chosen by a
-    checksum of their id, is held out from learning to measure accuracy."""
+    """Language of every document, with a quarter held out to measure accuracy."""
     docs = table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    dictionaries = langid.fit_dictionaries(docs.filter(~held_out))
-    found = docs.select("doc_id", held_out.alias("held_out"), langid.language("text", dictionaries).alias("found"))
+    dictionaries = langid.fit_dictionaries(docs.filter(~held_out()))
+    found = docs.select("doc_id", held_out().alias("held_out"), langid.language("text", dictionaries).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.margin").alias("score"), "found.rejected")
 
 
@@ -68,3 +71,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest rows of every twentieth vector, by integer inner product."""
     vectors = table(spark, folder, "embeddings").select("vec_id", topk.quantised("embedding", 64).alias("vector"))
     return topk.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, with a quarter held out to measure accuracy."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.fit(toxicity.labelled_sample(docs, table(spark, folder, "labels").filter(~held_out())))
+    found = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity("text", model).alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.passages")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for learning to fill in its middle, with
+    checksums of the result and of the text rebuilt from it."""
+    docs = table(spark, folder, "documents").select("doc_id", infill.fill_in_middle("text", "doc_id").alias("cut")).select("doc_id", "cut.*")
+    digest = lambda c: F.sha2(c.cast("binary"), 256)
+    return docs.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(infill.restored("output", "form")).alias("restored_sha256"),
+    )
