@@ -101,32 +101,38 @@ def split_runs(shared: DataFrame) -> DataFrame:
     return runs.select(F.explode(F.array_compact(keys)).alias("key"), "doc_id", "at", "word")
 
 
-def chains(xs: Sequence[int], ys: Sequence[int]) -> list[tuple[int, int]]:
+def chains(xs: Sequence[int], ys: Sequence[int], last_xs: Sequence[int] | None = None, last_ys: Sequence[int] | None = None,
+           gains: Sequence[float] | None = None) -> list[tuple[int, int]]:
     """Collinear chains of the matches (x, y), in words: the numbers of the first and the last match of each.
 
     A match continues the best chain that ends before it in both texts, unless
     the gap costs more than the chain is worth.  The gap cost is a sum over both
     texts, so the best chain is a maximum over smaller y, which a Fenwick tree
-    keeps while x grows.
+    keeps while x grows.  A match can be a block of several, which ends at
+    ``last_xs`` and ``last_ys`` and is worth its ``gains``.
     """
-    order = sorted(range(len(xs)), key=lambda i: (xs[i], -ys[i]))
-    places = sorted(set(ys))
+    last_xs, last_ys = last_xs or xs, last_ys or ys
+    gains = gains or [SEED_GAIN] * len(xs)
+    # A chain can be continued from the x after the one where it ends.
+    order = sorted([(x, 0, i) for i, x in enumerate(xs)] + [(x, 1, i) for i, x in enumerate(last_xs)])
+    places = sorted(set(last_ys))
     tree: list[tuple[float, int]] = [(float("-inf"), -1)] * (len(places) + 1)
     score, before = [0.0] * len(xs), [-1] * len(xs)
-    for i in order:
-        cost = GAP_COST * (xs[i] + ys[i])
-        place = bisect_left(places, ys[i])
-        best, at = (float("-inf"), -1), place
-        while at:
-            best = max(best, tree[at])
-            at &= at - 1
-        gained = best[0] - cost
-        score[i] = SEED_GAIN + max(0.0, gained)
-        if gained > 0:
-            before[i] = best[1]
-        at = place + 1
+    for _, ended, i in order:
+        if not ended:
+            at = bisect_left(places, ys[i])
+            best = (float("-inf"), -1)
+            while at:
+                best = max(best, tree[at])
+                at &= at - 1
+            gained = best[0] - GAP_COST * (xs[i] + ys[i])
+            score[i] = gains[i] + max(0.0, gained)
+            if gained > 0:
+                before[i] = best[1]
+            continue
+        at = bisect_left(places, last_ys[i]) + 1
         while at < len(tree):
-            tree[at] = max(tree[at], (score[i] + cost, i))
+            tree[at] = max(tree[at], (score[i] + GAP_COST * (last_xs[i] + last_ys[i]), i))
             at += at & -at
     used, found = set(), []
     for i in sorted(range(len(xs)), key=score.__getitem__, reverse=True):
@@ -141,19 +147,34 @@ def chains(xs: Sequence[int], ys: Sequence[int]) -> list[tuple[int, int]]:
     return found
 
 
+def blocks(source: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first and last match and the worth of each run of matches that follow
+    each other at the same distance in both texts, as in an exact copy."""
+    step = np.diff(x)
+    follows = (source[1:] == source[:-1]) & (step == np.diff(y)) & (2 * GAP_COST * step < SEED_GAIN)
+    first = np.flatnonzero(np.concatenate([[True], ~follows]))
+    last = np.append(first[1:], len(x)) - 1
+    return first, last, SEED_GAIN * (last - first + 1) - 2 * GAP_COST * (x[last] - x[first])
+
+
 def chain_table(matches: DataFrame) -> DataFrame:
     """Chains of each document and each earlier one that it shares seeds with."""
 
     def link(part: pa.Table) -> pa.Table:
         # A seed and a run that begins with it can have the same place.
-        part = part.group_by(part.column_names).aggregate([]).sort_by("source_id")
-        sources = part["source_id"].to_pylist()
-        x, y = (part[c].to_pylist() for c in ("word", "source_word"))
-        edges = [i for i in range(len(x)) if not i or sources[i] != sources[i - 1]] + [len(x)]
-        rows = [(a + first, a + last) for a, b in zip(edges, edges[1:]) for first, last in chains(x[a:b], y[a:b])]
-        first, last = (pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1))
-        spans = {name: part[c].take(which) for name, c, which in (("x0", "at", first), ("y0", "source_at", first), ("x1", "at", last), ("y1", "source_at", last))}
-        return pa.table({"doc_id": part["doc_id"].take(first), "source_id": part["source_id"].take(first), **spans})
+        part = part.group_by(part.column_names).aggregate([]).sort_by([(c, "ascending") for c in ("source_id", "word", "source_word")])
+        source = part["source_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        x, y = (part[c].to_numpy().astype(np.int64) for c in ("word", "source_word"))
+        first, last, gains = blocks(source, x, y)
+        edges = np.flatnonzero(np.concatenate([[True], np.diff(source[first]) != 0, [True]]))
+        alone = np.diff(edges) == 1
+        rows = [np.stack([first, last], axis=1)[edges[:-1][alone]]]
+        for a, b in zip(edges[:-1][~alone], edges[1:][~alone]):
+            places = (c[which[a:b]].tolist() for which in (first, last) for c in (x, y))
+            rows.append(np.array([(first[a + i], last[a + j]) for i, j in chains(*places, gains[a:b].tolist())]))
+        starts, ends = map(pa.array, np.concatenate(rows).T)
+        spans = {name: part[c].take(which) for name, c, which in (("x0", "at", starts), ("y0", "source_at", starts), ("x1", "at", ends), ("y1", "source_at", ends))}
+        return pa.table({"doc_id": part["doc_id"].take(starts), "source_id": part["source_id"].take(starts), **spans})
 
     kind = matches.schema["doc_id"].dataType.simpleString()
     return matches.groupBy("doc_id").applyInArrow(link, f"doc_id {kind}, source_id {kind}, x0 int, y0 int, x1 int, y1 int")
