@@ -56,10 +56,15 @@ def budgets(sources: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs
 def numbered(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a key of its own for each row, ``_row``, and a checksum of its text, ``_version``.
 
-    Ids may be null or shared, so only these tell rows apart.  The rows are
-    written, as their numbers could differ if they were computed again.
+    Ids may be null or shared, so only these tell rows apart.  A row read from
+    stored files is known by its file and number there.  Other rows are
+    written first, as they could come in another order if they were computed again.
     """
-    return written_table(docs.withColumn("_version", F.xxhash64(text)).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    checked = docs.withColumn("_version", F.xxhash64(text))
+    # Only a plain scan has one row for each stored one.
+    if docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation" and docs.inputFiles():
+        return checked.withColumn("_row", F.concat_ws("#", "_metadata.file_path", "_metadata.row_index"))
+    return written_table(checked.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3, seed: int = SEED,

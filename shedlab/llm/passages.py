@@ -34,6 +34,8 @@ SEED_GAIN, GAP_COST = 40.0, 1.2
 LONG_REPEAT = 30
 #: Characters around a chain that are compared first, and how many times more each time that the texts still agree there.
 MARGIN, WIDER = 100, 10
+#: Matches that are chained at once, about.
+GROUP_ROWS = 50_000
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: A number for each byte, capital and small letters alike.
@@ -147,37 +149,40 @@ def chains(xs: Sequence[int], ys: Sequence[int], last_xs: Sequence[int] | None =
     return found
 
 
-def blocks(source: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def blocks(pair: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first and last match and the worth of each run of matches that follow
     each other at the same distance in both texts, as in an exact copy."""
     step = np.diff(x)
-    follows = (source[1:] == source[:-1]) & (step == np.diff(y)) & (2 * GAP_COST * step < SEED_GAIN)
+    follows = (pair[1:] == pair[:-1]) & (step == np.diff(y)) & (2 * GAP_COST * step < SEED_GAIN)
     first = np.flatnonzero(np.concatenate([[True], ~follows]))
     last = np.append(first[1:], len(x)) - 1
     return first, last, SEED_GAIN * (last - first + 1) - 2 * GAP_COST * (x[last] - x[first])
 
 
-def chain_table(matches: DataFrame) -> DataFrame:
-    """Chains of each document and each earlier one that it shares seeds with."""
+def chain_table(matches: DataFrame, groups: int) -> DataFrame:
+    """Chains of each document and each earlier one that it shares seeds with.
+    The documents are dealt over ``groups``, each of which is worked on at once."""
 
     def link(part: pa.Table) -> pa.Table:
         # A seed and a run that begins with it can have the same place.
-        part = part.group_by(part.column_names).aggregate([]).sort_by([(c, "ascending") for c in ("source_id", "word", "source_word")])
-        source = part["source_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        part = part.drop_columns("group").group_by(places).aggregate([]).sort_by([(c, "ascending") for c in ("doc_id", "source_id", "word", "source_word")])
+        doc, source = (part[c].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64) for c in ("doc_id", "source_id"))
+        pair = doc * (source.max(initial=0) + 1) + source
         x, y = (part[c].to_numpy().astype(np.int64) for c in ("word", "source_word"))
-        first, last, gains = blocks(source, x, y)
-        edges = np.flatnonzero(np.concatenate([[True], np.diff(source[first]) != 0, [True]]))
+        first, last, gains = blocks(pair, x, y)
+        edges = np.flatnonzero(np.concatenate([[True], np.diff(pair[first]) != 0, [True]]))
         alone = np.diff(edges) == 1
         rows = [np.stack([first, last], axis=1)[edges[:-1][alone]]]
         for a, b in zip(edges[:-1][~alone], edges[1:][~alone]):
-            places = (c[which[a:b]].tolist() for which in (first, last) for c in (x, y))
-            rows.append(np.array([(first[a + i], last[a + j]) for i, j in chains(*places, gains[a:b].tolist())]))
+            ends = (c[which[a:b]].tolist() for which in (first, last) for c in (x, y))
+            rows.append(np.array([(first[a + i], last[a + j]) for i, j in chains(*ends, gains[a:b].tolist())]))
         starts, ends = map(pa.array, np.concatenate(rows).T)
         spans = {name: part[c].take(which) for name, c, which in (("x0", "at", starts), ("y0", "source_at", starts), ("x1", "at", ends), ("y1", "source_at", ends))}
         return pa.table({"doc_id": part["doc_id"].take(starts), "source_id": part["source_id"].take(starts), **spans})
 
-    kind = matches.schema["doc_id"].dataType.simpleString()
-    return matches.groupBy("doc_id").applyInArrow(link, f"doc_id {kind}, source_id {kind}, x0 int, y0 int, x1 int, y1 int")
+    kind, places = matches.schema["doc_id"].dataType.simpleString(), matches.columns
+    dealt = matches.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    return dealt.groupBy("group").applyInArrow(link, f"doc_id {kind}, source_id {kind}, x0 int, y0 int, x1 int, y1 int")
 
 
 def common_words(a: Sequence[str], b: Sequence[str]) -> int:
@@ -268,7 +273,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
     runs = written_table(split_runs(shared), "runs")
     places = ["doc_id", "at", "word", *(F.col(f"source.{c}").alias(f"source_{n}") for c, n in (("doc_id", "id"), ("at", "at"), ("word", "word")))]
     matches = shared.select(*places).unionByName(runs.join(first(runs, "key", "at", "word"), "key").select(*places)).filter("doc_id != source_id")
-    linked = written_table(chain_table(matches).withColumn("chain", F.monotonically_increasing_id()), "chains")
+    linked = written_table(chain_table(matches, shared.count() // GROUP_ROWS + 1).withColumn("chain", F.monotonically_increasing_id()), "chains")
     margin, found = MARGIN, []
     while True:
         aligned = written_table(aligned_chains(linked, docs, margin, min_words, min_similarity), "aligned")
