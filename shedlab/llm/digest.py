@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 WINDOW = 16
 #: A feature is the rarest of this many windows before and after it.
 REACH = 8
-#: Texts under so many bytes have too few such windows; each run of GRAM bytes is a feature there.
-SHORT, GRAM = 64, 4
+#: Texts under SHORT bytes have few such windows, so each run of GRAM bytes is a feature too; the smallest have these only.
+SMALLEST, SHORT, GRAM = 32, 128, 4
 FILTER_BITS, FILTER_FEATURES, BITS_PER_FEATURE = 2048, 128, 5
 LEVELS = 1000
 #: Rows compared before their results are passed on.
@@ -86,21 +86,28 @@ def _least_ahead(values: np.ndarray) -> np.ndarray:
     return least[: len(values)]
 
 
+def _hashes(words: np.ndarray) -> np.ndarray:
+    """One hash for each row of integers."""
+    mixed = np.zeros(len(words), np.uint64)
+    for column in words.T:
+        mixed = (mixed ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
 def features(data: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Hashes of the selected windows, each once, in their order."""
     if not len(data):
         return np.empty(0, np.uint64)
-    if len(data) < SHORT:
-        data = np.pad(data, (0, max(0, GRAM - len(data))))
-        words = np.lib.stride_tricks.sliding_window_view(data, GRAM).copy().view("<u4").astype(np.uint64)
-    else:
+    found = []
+    if len(data) >= SMALLEST:
         rank = ranks[entropy_levels(data)]
         chosen = np.flatnonzero((rank <= _least_ahead(rank)) & (rank < _least_ahead(rank[::-1])[::-1]))
-        words = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[chosen].view("<u8")
-    mixed = np.zeros(len(words), np.uint64)
-    for column in words.T:
-        mixed = (mixed ^ column) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
+        found.append(_hashes(np.lib.stride_tricks.sliding_window_view(data, WINDOW)[chosen].view("<u8")))
+    if len(data) < SHORT:
+        data = np.pad(data, (0, max(0, GRAM - len(data))))
+        found.append(_hashes(np.lib.stride_tricks.sliding_window_view(data, GRAM).copy().view("<u4").astype(np.uint64)))
+    mixed = np.concatenate(found)
     first = np.unique(mixed, return_index=True)[1]
     return mixed[np.sort(first)]
 

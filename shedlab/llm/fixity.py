@@ -73,10 +73,12 @@ def _levels(size: int) -> int:
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which two archive indexes differ, with ``fault``:
 
-    ``damaged`` (another content), ``missing`` or ``added`` in the replica, or
-    ``moved`` (the same content elsewhere in its file, after a record of
-    another length).  Positions are those of the original, and of the replica
-    for added records.  Equal or empty archives give no rows.
+    ``damaged`` (another content), ``missing`` or ``added`` in the replica.
+    Records after one of another length lie elsewhere in their file.  All that
+    moved by the same ``shift`` of bytes, up to the next change, are one row
+    with the fault ``moved``, of ``records`` from the one given.  Positions are
+    those of the original, and of the replica for added records.  Equal or
+    empty archives give no rows.
     """
     sides = [written_table(x, "archive-index") for x in (original, replica)]
     ends = [x.agg(F.max("offset"), F.max("file")).first() for x in sides]
@@ -106,4 +108,14 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         .when(F.col("one.sha256") != F.col("two.sha256"), "damaged").when(F.col("one.offset") != F.col("two.offset"), "moved")
     )
     either = [F.coalesce(f"one.{c}", f"two.{c}").alias(c) for c in ("offset", "length", "page_id")]
-    return pairs.select("file", *either, "copy", fault.alias("fault")).filter("fault IS NOT NULL")
+    shift = F.when(fault == "moved", F.col("two.offset") - F.col("one.offset"))
+    faults = pairs.select("file", *either, "copy", fault.alias("fault"), shift.alias("shift")).filter("fault IS NOT NULL")
+    moved = faults.filter("fault = 'moved'")
+    in_file = Window.partitionBy("file").orderBy("offset", "page_id", "copy")
+    begins = (~F.lag("shift").over(in_file).eqNullSafe(F.col("shift"))).cast("int")
+    runs = moved.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_file)).groupBy("file", "run", "fault", "shift")
+    first = F.min(F.struct("offset", "page_id", "copy"))
+    ranges = runs.agg(first.alias("first"), F.sum("length").alias("length"), F.count("*").alias("records"))
+    columns = ["file", "offset", "length", "page_id", "copy", "fault", "shift", "records"]
+    single = faults.filter("fault != 'moved'").withColumn("records", F.lit(1).cast("bigint"))
+    return single.select(*columns).unionByName(ranges.select("*", "first.*").select(*columns))

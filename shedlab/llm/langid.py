@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -42,15 +43,18 @@ def fit_dictionaries(texts: DataFrame, text: str = "text", lang: str = "lang", s
     """
     share = max(64, dictionary_bytes // sample_rows)
     labelled = texts.filter(F.col(lang).isNotNull() & (F.length(text) > 0))
-    keys = labelled.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("key"))
-    chosen = keys.withColumn("at", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).filter(F.col("at") <= sample_rows)
+    keys = labelled.groupBy(F.col(lang).alias("lang"), F.xxhash64(text).alias("key")).agg(F.count("*").alias("n"))
+    sizes = {r["lang"]: r for r in keys.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("n").alias("rows")).collect()}
+    # A threshold leaves some twice as many texts as are wanted, so that no task ranks all texts of a language.
+    rate = reduce(lambda other, r: F.when(F.col("lang") == r["lang"], 2 * sample_rows / r["texts"]).otherwise(other), sizes.values(), F.lit(1.0))
+    few = keys.filter(F.col("key") / 2.0**64 + 0.5 <= rate)
+    chosen = few.withColumn("at", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).filter(F.col("at") <= sample_rows)
     hashed = labelled.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("key"), F.substring(text, 1, dictionary_bytes).alias("sample"))
-    rows = hashed.join(F.broadcast(chosen.select("lang", "key").distinct()), ["lang", "key"]).groupBy("lang", "key").agg(F.min("sample").alias("sample")).collect()
+    rows = hashed.join(F.broadcast(chosen.select("lang", "key")), ["lang", "key"]).groupBy("lang", "key").agg(F.min("sample").alias("sample")).collect()
     found: dict[str, list[bytes]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["key"])):
         found.setdefault(row["lang"], []).append(normalised(row["sample"]))
-    rows_of = {r["lang"]: r["count"] for r in keys.filter(F.col("lang").isin(list(found))).groupBy("lang").count().collect()}
-    return {name: _fill(found[name], share, dictionary_bytes) for name in sorted(found, key=lambda n: (-rows_of[n], n))}
+    return {name: _fill(found[name], share, dictionary_bytes) for name in sorted(found, key=lambda n: (-sizes[n]["rows"], n))}
 
 
 def _fill(samples: list[bytes], share: int, size: int) -> bytes:

@@ -155,14 +155,17 @@ def repeated_runs(docs: DataFrame, min_words: int = 10, doc_id: str = "doc_id",
     return runs.groupBy("doc_id", "version").agg(F.array_sort(F.collect_list(run)).alias("runs"))
 
 
-def drop_repeated_runs(docs: DataFrame, min_words: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the lines of :func:`repeated_runs`, and ``removed_runs``,
-    null where nothing was removed.
+def drop_repeated_runs(docs: DataFrame, min_words: int = 10, doc_id: str = "doc_id", text: str = "text", removed: str = "removed_runs") -> DataFrame:
+    """``docs`` without the lines of :func:`repeated_runs`, and these runs in
+    the column ``removed``, null where nothing was removed.
 
-    All rows stay, and texts without repeated runs stay as they are.
+    All rows stay, and texts without repeated runs stay as they are.  Further
+    columns can have any name but that of ``removed``.
     """
-    runs = repeated_runs(docs, min_words, doc_id, text).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("runs").alias("removed_runs"))
+    if removed in docs.columns:
+        raise ValueError(f"choose another name for the removed runs: there is a column {removed}")
+    runs = repeated_runs(docs, min_words, doc_id, text).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("runs").alias(removed))
     joined = docs.join(runs, docs[doc_id].eqNullSafe(runs["_id"]) & (F.xxhash64(docs[text]) == runs["_version"]), "left")
-    stays = lambda line, i: ~F.exists("removed_runs", lambda r: (i >= r["first_line"]) & (i <= r["last_line"]))
+    stays = lambda line, i: ~F.exists(removed, lambda r: (i >= r["first_line"]) & (i <= r["last_line"]))
     shorter = F.array_join(F.filter(F.split(text, "\n"), stays), "\n")
-    return joined.withColumn(text, F.when(F.col("removed_runs").isNull(), F.col(text)).otherwise(shorter)).select(*docs.columns, "removed_runs")
+    return joined.withColumn(text, F.when(F.col(removed).isNull(), F.col(text)).otherwise(shorter)).select(*docs.columns, removed)

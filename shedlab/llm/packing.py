@@ -11,6 +11,7 @@ length.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
@@ -26,6 +27,8 @@ from shedlab.operators.ordered import running_sum
 #: How the vocabulary's tokeniser splits text before merging bytes.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 END_OF_TEXT = "<|endoftext|>"
+#: White space too long for the tokeniser's search.  Its last character belongs to what follows, so a text can be cut before that.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}(?=.)", re.DOTALL)
 BUCKET_ROWS = 4096
 
 
@@ -42,7 +45,12 @@ def token_ids(text: str | None, ranks_file: str) -> list[int]:
     if not text:
         return []
     coder = tokeniser(ranks_file)
-    return coder.encode(text, allowed_special="all") if END_OF_TEXT in text else coder.encode_ordinary(text)
+    cuts = [0, *(m.end() - 1 for m in LONG_SPACE.finditer(text)), len(text)]
+    ids: list[int] = []
+    for start, end in zip(cuts, cuts[1:]):
+        part = text[start:end]
+        ids += coder.encode(part, allowed_special="all") if END_OF_TEXT in part else coder.encode_ordinary(part)
+    return ids
 
 
 def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, closing_id: int = 0,

@@ -188,13 +188,14 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     """``docs`` with one row of each near-duplicate group: that of the smallest id.
 
     Of repeated rows one stays.  A row without an id goes if its group has a
-    row with one, and stays otherwise.
+    row with one, and stays otherwise.  Further columns can have any name.
     """
-    marked = written_table(docs.withColumn("fp", fingerprint(text, shingle_words)), "fingerprinted")
-    groups = near_duplicates(marked, radius, doc_id).filter("n > 1 OR NOT (component_id <=> first_id)")
+    row = F.struct(*docs.columns).alias("doc")
+    marked = written_table(docs.select(row, F.col(doc_id).alias("id"), fingerprint(text, shingle_words).alias("fp")), "fingerprinted")
+    groups = near_duplicates(marked, radius, "id").filter("n > 1 OR NOT (component_id <=> first_id)")
     grouped = written_table(groups.select("fp", "component_id"), "duplicate-groups")
     alone = marked.join(grouped, "fp", "left_anti")
-    kept = marked.join(grouped, "fp").filter(F.col(doc_id).eqNullSafe(F.col("component_id"))).drop("component_id")
+    kept = marked.join(grouped, "fp").filter(F.col("id").eqNullSafe(F.col("component_id")))
     # Repeated rows share id and fingerprint; rows without an id are told apart by their text.
-    once = kept.withColumn("_text", F.xxhash64(F.when(F.col(doc_id).isNull(), F.col(text)))).dropDuplicates([doc_id, "_text"])
-    return alone.select(*docs.columns).unionByName(once.select(*docs.columns))
+    once = kept.withColumn("version", F.xxhash64(F.when(F.col("id").isNull(), F.col("doc")[text]))).dropDuplicates(["id", "version"])
+    return alone.select("doc.*").unionByName(once.select("doc.*"))

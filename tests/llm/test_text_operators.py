@@ -2,12 +2,16 @@
 round trips and held-out accuracy.  All texts and chats are made up for the tests."""
 
 import itertools
+import os
 import random
 import re
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from shedlab.llm import infill, repair, toxicity
+import corpus_pipeline
+from shedlab.llm import digest, infill, langid, packing, repair, toxicity
 
 LINE = re.compile(r"[^\n]*\n|[^\n]+")
 
@@ -131,3 +135,40 @@ def test_toxic_passages_are_found_in_texts_not_learned_from(spark):
         for p in r.found.passages:
             assert any(w in r.text[p.start : p.end] for w in insults)
     assert toxicity.Detector(toxicity.fit(docs.limit(0).select("text", F.lit(0).alias("label")))).score("grumbok")[0] < 0.01
+
+
+def test_language_sample_counts_a_common_text_once(spark):
+    rng = random.Random(11)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(50)]
+    df = spark.createDataFrame([(t, "aa") for t in texts] + [("one common text", "aa")] * 700, "text string, lang string")
+    assert len(langid.fit_dictionaries(df)["aa"]) > 5000
+
+
+def test_short_texts_keep_their_likeness_at_every_length():
+    ranks = digest.rarity_ranks(np.arange(digest.LEVELS))
+    text = "".join(random.Random(12).choices("abcdefghijklmnopqrstuvwxyz ", k=200))
+    for n in range(20, 200):
+        assert digest.overlap(digest.fingerprint(text[:n], ranks), digest.fingerprint(text[: n + 1], ranks)) > 0.7
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_very_long_white_space_is_tokenised():
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    for text in ("a" + " " * 12000 + "b c", "\n" * 11000 + "b", "a" + " \n" * 6000, " " * 10500 + "\n" + "x"):
+        assert packing.token_ids(text, ranks) == packing.tokeniser(ranks).encode_ordinary(text)
+    found = packing.token_ids(" " * 1_000_000 + "a", ranks)
+    assert packing.tokeniser(ranks).decode(found) == " " * 1_000_000 + "a"
+
+
+def test_whole_pipeline_with_clashing_columns_and_no_labels(spark, tmp_path):
+    rng = random.Random(13)
+    text = lambda: "\n".join(" ".join("".join(rng.choices("aeioulmnrst", k=4)) for _ in range(14)) for _ in range(4))
+    texts = [text() for _ in range(40)]
+    rows = [(i, t, None, f"s{i % 3}", len(t), 7, "x", 1) for i, t in enumerate([*texts, *texts[:10]])] + [(None, None, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, fp int, component_id string, removed_runs int")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        path = str(tmp_path / name)
+        stage(spark, docs, "").write.parquet(path)
+        before, docs = docs, spark.read.parquet(path)
+        assert docs.columns == before.columns, name
+    assert docs.filter("fp = 7 AND component_id = 'x' AND removed_runs = 1").count() >= 30
