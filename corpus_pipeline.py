@@ -16,15 +16,18 @@ from shedlab.session import written_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language can't be told."""
-    found = langid.language("text", langid.fit_dictionaries(docs))
-    return docs.withColumn("_found", found).filter(~F.col("_found.rejected")).select(*docs.columns)
+    """Drops documents whose language can't be told.  Where no document has a
+    label, no language is known and all stay."""
+    dictionaries = langid.fit_dictionaries(docs)
+    return docs.filter(~langid.language("text", dictionaries)["rejected"]) if dictionaries else docs
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Deletes runs of lines that stood in an earlier document, and documents of which nothing is left."""
-    shorter = line_runs.drop_repeated_runs(docs).withColumn("n_chars", F.when(F.col("removed_runs").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return shorter.filter(F.col("removed_runs").isNull() | F.col("text").rlike(mixing.WORD)).select(*docs.columns)
+    removed = "_".join(["removed", *docs.columns])  # no column of the documents has this name
+    shorter = line_runs.drop_repeated_runs(docs, removed=removed)
+    shorter = shorter.withColumn("n_chars", F.when(F.col(removed).isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    return shorter.filter(F.col(removed).isNull() | F.col("text").rlike(mixing.WORD)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
