@@ -10,16 +10,18 @@ broadcast as single-row tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shedlab import config as C
 from shedlab.operators.ordered import dense_number, id_bucket
-from shedlab.schemas import ID_MAP, POSTS
+from shedlab.operators.results import current_results
+from shedlab.schemas import ID_MAP, ITEMS, POSTS, RESULT_KEY
 from shedlab.session import written_table
 from shedlab.sources.store import OrderStore
+from shedlab.sources.versions import Change, changed_store
 
 ORDER_LIKE = list(C.ORDER_LIKE_TYPES)
 
@@ -113,30 +115,41 @@ def allocate_ids(candidates: DataFrame, key: str, id_map: DataFrame, dest_ids: D
     return numbered.select("old_id", (F.col("top") + F.col("rank")).alias("new_id"))
 
 
-@dataclass
 class Maps:
-    post_backfill: DataFrame
-    item_backfill: DataFrame
-    post_new: DataFrame
-    item_new: DataFrame
-    post_map: DataFrame
-    item_map: DataFrame
-
-
-def build_maps(staging: OrderStore, dest: OrderStore, inc: OrderStore, post_map: DataFrame, item_map: DataFrame,
-               materialize: bool = True) -> Maps:
-    """Backfill then allocate, posts before items.  The maps feed every later
-    join, so by default each new part is written once to the checkpoint area."""
-    keep = (lambda df: written_table(df, "id-map")) if materialize else (lambda df: df)
-    pb = keep(backfill_post_map(staging, dest, post_map))
-    pm1 = post_map.unionByName(pb)
-    pn = keep(allocate_ids(inc.posts, "ID", pm1, dest.posts.select("ID")))
-    pm = pm1.unionByName(pn)
-    ib = keep(backfill_item_map(staging, dest, pm1, item_map))
-    im1 = item_map.unionByName(ib)
-    inew = keep(allocate_ids(inc.items, "order_item_id", im1, dest.items.select("order_item_id")))
-    im = im1.unionByName(inew)
-    return Maps(pb, ib, pn, inew, pm, im)
+    """Both ID maps after a run: backfilled first, then allocated, posts before items.
+
+    Each part is made when it is first asked for.  The maps feed every later
+    join, so each is written once to the checkpoint area unless told otherwise."""
+
+    def __init__(self, staging: OrderStore, dest: OrderStore, inc: OrderStore, post_map: DataFrame, item_map: DataFrame, materialize: bool = True):
+        self.staging, self.dest, self.inc = staging, dest, inc
+        self.known_posts, self.known_items = post_map, item_map
+        self.keep = (lambda df: written_table(df, "id-map")) if materialize else (lambda df: df)
+
+    @cached_property
+    def post_backfill(self) -> DataFrame:
+        return self.keep(backfill_post_map(self.staging, self.dest, self.known_posts))
+
+    @cached_property
+    def post_new(self) -> DataFrame:
+        return self.keep(allocate_ids(self.inc.posts, "ID", self.known_posts.unionByName(self.post_backfill), self.dest.posts.select("ID")))
+
+    @cached_property
+    def item_backfill(self) -> DataFrame:
+        return self.keep(backfill_item_map(self.staging, self.dest, self.known_posts.unionByName(self.post_backfill), self.known_items))
+
+    @cached_property
+    def item_new(self) -> DataFrame:
+        known = self.known_items.unionByName(self.item_backfill)
+        return self.keep(allocate_ids(self.inc.items, "order_item_id", known, self.dest.items.select("order_item_id")))
+
+    @property
+    def post_map(self) -> DataFrame:
+        return self.known_posts.unionByName(self.post_backfill).unionByName(self.post_new)
+
+    @property
+    def item_map(self) -> DataFrame:
+        return self.known_items.unionByName(self.item_backfill).unionByName(self.item_new)
 
 
 def collision_check(maps: Maps, dest: OrderStore) -> DataFrame:
@@ -214,21 +227,19 @@ def update_posts(staging: OrderStore, dest: OrderStore, post_map: DataFrame) ->
     ], F.col("ID").alias("old_id"))
 
 
-def replace_meta(dest_meta: DataFrame, staged_meta: DataFrame, staged_owners: DataFrame, id_map: DataFrame,
-                 owner: str, scope: str = "staged") -> tuple[DataFrame, DataFrame]:
-    """Replace the meta of mapped owners with their staged meta.
+def replaced_owners(staged_owners: DataFrame, id_map: DataFrame, scope: str = "staged") -> DataFrame:
+    """Map entries of the owners whose meta a run replaces: those in the dump,
+    or with ``scope='mapped'`` every mapped one, as a full-dump migration does."""
+    if scope == "mapped":
+        return id_map
+    return id_map.join(staged_owners.select(F.col(staged_owners.columns[0]).alias("old_id")), "old_id", "left_semi")
 
-    ``scope='staged'`` touches owners present in the dump; ``'mapped'``
-    clears the meta of every mapped owner (as a full-dump migration would).
-    Returns (kept shop meta, replacement meta with ``source_meta_id``)."""
-    owners = id_map if scope == "mapped" else id_map.join(
-        staged_owners.select(F.col(staged_owners.columns[0]).alias("old_id")), "old_id", "left_semi"
-    )
-    kept = dest_meta.join(owners.select(F.col("new_id").alias(owner)), owner, "left_anti")
-    repl = staged_meta.join(owners.withColumnRenamed("old_id", owner), owner).select(
+
+def replacement_meta(staged_meta: DataFrame, owners: DataFrame, owner: str) -> DataFrame:
+    """The staged meta of replaced owners, under their shop IDs, with ``source_meta_id``."""
+    return staged_meta.join(owners.withColumnRenamed("old_id", owner), owner).select(
         F.col("new_id").alias(owner), "meta_key", "meta_value", F.col("meta_id").alias("source_meta_id")
     )
-    return kept, repl
 
 
 def upsert_items(staging: OrderStore, dest: OrderStore, maps: Maps) -> DataFrame:
@@ -245,62 +256,134 @@ def upsert_items(staging: OrderStore, dest: OrderStore, maps: Maps) -> DataFrame
     )
 
 
-def _with_new_meta_ids(repl: DataFrame, kept: DataFrame, owner: str) -> DataFrame:
-    """Give replacement meta fresh IDs after the kept maximum, in source order."""
-    top = kept.agg(F.coalesce(F.max("meta_id"), F.lit(0)).cast("bigint").alias("top"))
-    numbered = dense_number(repl, ["source_meta_id"], id_bucket("source_meta_id"), "rank").crossJoin(_single(top))
-    return numbered.select((F.col("top") + F.col("rank")).alias("meta_id"), owner, "meta_key", "meta_value")
-
-
-@dataclass
-class MigrationResult:
-    store: OrderStore
-    post_map: DataFrame
-    item_map: DataFrame
-    maps: Maps
-    increment: OrderStore
-    inserted_posts: DataFrame
-    children: OrderStore
-    updated_posts: DataFrame
-    post_meta: DataFrame
-    item_meta: DataFrame
-    items: DataFrame
-    problems: DataFrame
-
-
-def migrate(staging: OrderStore, dest: OrderStore, post_map: DataFrame, item_map: DataFrame,
-            scope: str = "staged", bootstrap: bool = False, materialize: bool = True) -> MigrationResult:
-    """The whole migration as one plan: select, map, insert, update, replace
-    meta and upsert items.  Nothing is written here; see ``publish``.
+class Migration:
+    """A whole migration: select, map, insert, update, replace meta and upsert
+    items.  Every part is planned when it is first asked for, so a single step
+    costs no more than what it needs.  Only the ID maps are written here; see
+    ``changes`` and :class:`~shedlab.sources.versions.VersionedStore`.
 
+    ``highest`` holds the highest ID of the shop's meta tables if it is known.
     Items and refunds added to an order that was migrated earlier get no
-    mapping, so they are skipped, as the shop's own migration skips them."""
-    inc = increment(staging, dest, bootstrap)
-    maps = build_maps(staging, dest, inc, post_map, item_map, materialize)
-    inserted = insert_posts(staging.posts, maps)
-    children = insert_children(inc, maps)
-    updated = update_posts(staging, dest, maps.post_map)
-    kept_pm, repl_pm = replace_meta(dest.postmeta, staging.postmeta, staging.posts.select("ID"), maps.post_map, "post_id", scope)
-    kept_im, repl_im = replace_meta(dest.itemmeta, staging.itemmeta, staging.items.select("order_item_id"),
-                                    maps.item_map, "order_item_id", scope)
-    upserted = upsert_items(staging, dest, maps)
-
-    post_cols = [f.name for f in POSTS.fields]
-    untouched = dest.posts.join(updated.select("ID"), "ID", "left_anti")
-    posts = untouched.unionByName(updated.select(*post_cols)).unionByName(inserted.select(*post_cols))
-    items = dest.items.join(upserted.select("order_item_id"), "order_item_id", "left_anti").unionByName(
-        upserted.select("order_item_id", "order_item_name", "order_item_type", "order_id")
+    mapping, so they are skipped, as the shop's own migration skips them;
+    :func:`skipped_records` lists them."""
+
+    def __init__(self, staging: OrderStore, dest: OrderStore, post_map: DataFrame, item_map: DataFrame, scope: str = "staged",
+                 bootstrap: bool = False, materialize: bool = True, highest: dict[str, int] | None = None):
+        self.staging, self.dest, self.scope, self.highest = staging, dest, scope, highest or {}
+        self.increment = increment(staging, dest, bootstrap)
+        self.maps = Maps(staging, dest, self.increment, post_map, item_map, materialize)
+
+    @property
+    def post_map(self) -> DataFrame:
+        return self.maps.post_map
+
+    @property
+    def item_map(self) -> DataFrame:
+        return self.maps.item_map
+
+    @cached_property
+    def inserted_posts(self) -> DataFrame:
+        return insert_posts(self.staging.posts, self.maps)
+
+    @cached_property
+    def children(self) -> OrderStore:
+        return insert_children(self.increment, self.maps)
+
+    @cached_property
+    def updated_posts(self) -> DataFrame:
+        return update_posts(self.staging, self.dest, self.maps.post_map)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return upsert_items(self.staging, self.dest, self.maps)
+
+    @cached_property
+    def post_meta(self) -> DataFrame:
+        return replacement_meta(self.staging.postmeta, self._owners("posts"), "post_id")
+
+    @cached_property
+    def item_meta(self) -> DataFrame:
+        return replacement_meta(self.staging.itemmeta, self._owners("items"), "order_item_id")
+
+    def _owners(self, table: str) -> DataFrame:
+        if table == "posts":
+            return replaced_owners(self.staging.posts.select("ID"), self.maps.post_map, self.scope)
+        return replaced_owners(self.staging.items.select("order_item_id"), self.maps.item_map, self.scope)
+
+    @cached_property
+    def problems(self) -> DataFrame:
+        return collision_check(self.maps, self.dest)
+
+    @cached_property
+    def changes(self) -> dict[str, Change]:
+        """What the run changes in the four tables and both maps."""
+        post_columns, item_columns = ([f.name for f in schema.fields] for schema in (POSTS, ITEMS))
+
+        def meta(table: str, owner: str, new: DataFrame, owners: DataFrame) -> Change:
+            return Change(owners.select(F.col("new_id").alias(owner)), self._with_new_meta_ids(new, table, owner))
+
+        def entries(*new: DataFrame) -> Change:
+            return Change(new[0].limit(0), new[0].unionByName(new[1]))
+
+        return {
+            "posts": Change(self.updated_posts.select("ID"), self.updated_posts.select(*post_columns).unionByName(self.inserted_posts.select(*post_columns))),
+            "items": Change(self.items.select("order_item_id"), self.items.select(*item_columns)),
+            "postmeta": meta("postmeta", "post_id", self.post_meta, self._owners("posts")),
+            "itemmeta": meta("itemmeta", "order_item_id", self.item_meta, self._owners("items")),
+            "post_map": entries(self.maps.post_backfill, self.maps.post_new),
+            "item_map": entries(self.maps.item_backfill, self.maps.item_new),
+        }
+
+    @property
+    def store(self) -> OrderStore:
+        """The shop's store after the run, as one plan."""
+        return changed_store(self.dest, self.changes)
+
+    def _with_new_meta_ids(self, new: DataFrame, table: str, owner: str) -> DataFrame:
+        """Fresh IDs after the table's highest, in source order."""
+        top = self.highest.get(table)
+        if top is None:
+            top = getattr(self.dest, table).agg(F.max("meta_id")).first()[0] or 0
+        numbered = dense_number(new, ["source_meta_id"], id_bucket("source_meta_id"), "meta_id", top + 1)
+        return numbered.select("meta_id", owner, "meta_key", "meta_value")
+
+
+def skipped_records(staging: OrderStore, maps: Maps) -> DataFrame:
+    """Staged orders, refunds and items that a run leaves behind: (store_table,
+    record_id, order_id, reason).  Every one is either in its map or here.
+
+    Orders are left because they aren't newer than the shop's latest, and
+    refunds because their order isn't; items with their order, or because
+    the shop has the order already and they were added to it later."""
+    refund = F.col("post_type") == C.REFUND_TYPE
+    posts = _order_like(staging.posts).join(maps.post_map.select(F.col("old_id").alias("ID")), "ID", "left_anti").select(
+        F.lit("posts").alias("store_table"), F.col("ID").alias("record_id"),
+        F.when(refund, F.col("post_parent")).otherwise(F.col("ID")).alias("order_id"),
+        F.when(refund, "parent_not_new").otherwise("order_not_new").alias("reason"),
+    )
+    known = maps.post_map.select(F.col("old_id").alias("order_id"), F.lit(True).alias("known"))
+    left = staging.items.join(maps.item_map.select(F.col("old_id").alias("order_item_id")), "order_item_id", "left_anti")
+    items = left.join(known, "order_id", "left").select(
+        F.lit("items"), "order_item_id", "order_id", F.when(F.col("known"), "known_order").otherwise("order_skipped")
     )
-    postmeta = kept_pm.unionByName(_with_new_meta_ids(repl_pm, kept_pm, "post_id"))
-    itemmeta = kept_im.unionByName(_with_new_meta_ids(repl_im, kept_im, "order_item_id"))
-    store = OrderStore(posts, postmeta, items, itemmeta)
-    return MigrationResult(
-        store, maps.post_map, maps.item_map, maps, inc, inserted, children, updated, repl_pm, repl_im, upserted,
-        collision_check(maps, dest),
+    return posts.union(items)
+
+
+def lost_results(staging: OrderStore, dest: OrderStore, item_map: DataFrame) -> DataFrame:
+    """Results in the shop that a run would erase or change, as it replaces all
+    meta of mapped items: (order_id, item_id, result key, stored, staged, effect)."""
+    mapped = item_map.join(staging.items.select(F.col("order_item_id").alias("old_id")), "old_id", "left_semi")
+    in_shop = mapped.join(dest.items.select(F.col("order_item_id").alias("new_id"), "order_id"), "new_id")
+    stored = current_results(dest.itemmeta).filter("result != ''").select(F.col("item_id").alias("new_id"), *RESULT_KEY[1:], F.col("result").alias("stored"))
+    staged = current_results(staging.itemmeta).select(F.col("item_id").alias("old_id"), *RESULT_KEY[1:], F.col("result").alias("staged"))
+    both = stored.join(in_shop, "new_id").join(staged, ["old_id", *RESULT_KEY[1:]], "left")
+    return both.filter(~F.col("stored").eqNullSafe(F.col("staged"))).select(
+        "order_id", F.col("new_id").alias("item_id"), *RESULT_KEY[1:], "stored", "staged",
+        F.when(F.coalesce("staged", F.lit("")) == "", "erased").otherwise("changed").alias("effect"),
     )
 
 
-def ensure_safe(result: MigrationResult, sample: int = 20) -> None:
+def ensure_safe(result: Migration, sample: int = 20) -> None:
     """Raise before anything is written if the maps collide."""
     found = result.problems.limit(sample).collect()
     if found:

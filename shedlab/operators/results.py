@@ -112,16 +112,13 @@ def result_meta_key(kind, specimen_no, slot):
     )
 
 
-def results_into_itemmeta(itemmeta: DataFrame, imported: DataFrame) -> DataFrame:
-    """Item meta with uploaded results written back under their result keys."""
-    from shedlab.operators.typed import set_item_meta
-
-    uploads = imported.filter(F.col("source") == "upload").select(
+def result_meta_updates(imported: DataFrame) -> DataFrame:
+    """Uploaded results as item meta to set: (order_item_id, meta_key, meta_value)."""
+    return imported.filter(F.col("source") == "upload").select(
         F.col("item_id").alias("order_item_id"),
         result_meta_key(F.col("kind"), F.col("specimen_no"), F.col("slot")).alias("meta_key"),
         F.col("result").alias("meta_value"),
     )
-    return set_item_meta(itemmeta, uploads)
 
 
 # ---------------------------------------------------------------- status

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from shedlab import config as C
 from shedlab.functions.phpserial import arrow_type, decode_batches
 from shedlab.functions.text import int_or_null
+from shedlab.operators.ordered import dense_number, id_bucket
 from shedlab.schemas import CALC, PANEL
+from shedlab.session import written_table
 from shedlab.sources.store import OrderStore
+from shedlab.sources.versions import Change, Version, VersionedStore
 
 
 def first_meta_values(meta: DataFrame, owner: str, keys: dict[str, str]) -> DataFrame:
@@ -152,36 +155,41 @@ def specimen_display_meta(itemmeta: DataFrame) -> DataFrame:
         key.contains("Snake") | key.contains("Known Genetics") | key.contains("Selected Tests")
     )
     flagged = itemmeta.filter(key == "Snake #1 ID").select("order_item_id")
-    return shown.join(flagged, "order_item_id", "left_semi")
+    return shown.join(flagged, "order_item_id", "left_semi").select("meta_id", "order_item_id", "meta_key", "meta_value")
 
 
-def set_item_meta(itemmeta: DataFrame, updates: DataFrame) -> DataFrame:
-    """Item meta with ``updates`` (order_item_id, meta_key, meta_value) set:
-    the row the shop reads for a key (lowest meta_id) takes the new value; a
-    key the item lacks gets a new row, numbered after the table's maximum."""
-    from shedlab.operators.ordered import dense_number, id_bucket
+def item_meta_change(itemmeta: DataFrame, updates: DataFrame, highest: int | None = None) -> Change:
+    """How item meta changes when ``updates`` (order_item_id, meta_key,
+    meta_value) are set: the row the shop reads for a key (lowest meta_id)
+    takes the new value; a key the item lacks gets a new row, numbered after
+    ``highest``, the table's maximum if not given.
 
+    ``itemmeta`` may be any part of the table that holds all rows of the updated items."""
     ups = updates.dropDuplicates(["order_item_id", "meta_key"])
     # Only the keys being set are looked up, so the aggregation grows with the
     # updates rather than with the whole table.
     current = itemmeta.join(ups.select("order_item_id", "meta_key"), ["order_item_id", "meta_key"], "left_semi").groupBy(
         "order_item_id", "meta_key"
     ).agg(F.min("meta_id").alias("target_id"))
-    targeted = ups.join(current, ["order_item_id", "meta_key"], "left")
-    changes = targeted.filter(F.col("target_id").isNotNull()).select(
-        F.col("target_id").alias("meta_id"), F.col("meta_value").alias("new_value"), F.lit(True).alias("hit")
-    )
-    updated = itemmeta.join(changes, "meta_id", "left").select(
-        "meta_id", "order_item_id", "meta_key",
-        F.when(F.col("hit"), F.col("new_value")).otherwise(F.col("meta_value")).alias("meta_value"),
-    )
-    top = itemmeta.agg(F.coalesce(F.max("meta_id"), F.lit(0)).cast("bigint").alias("top"))
-    inserts = dense_number(
-        targeted.filter(F.col("target_id").isNull()), ["order_item_id", "meta_key"], id_bucket("order_item_id"), "rank"
-    ).crossJoin(F.broadcast(top)).select(
-        (F.col("top") + F.col("rank")).alias("meta_id"), "order_item_id", "meta_key", "meta_value"
-    )
-    return updated.unionByName(inserts)
+    targeted = written_table(ups.join(current, ["order_item_id", "meta_key"], "left"), "item-meta-updates")
+    columns = ["order_item_id", "meta_key", "meta_value"]
+    known = targeted.filter(F.col("target_id").isNotNull()).select(F.col("target_id").alias("meta_id"), *columns)
+    if highest is None:
+        highest = itemmeta.agg(F.max("meta_id")).first()[0] or 0
+    new = dense_number(targeted.filter(F.col("target_id").isNull()), ["order_item_id", "meta_key"], id_bucket("order_item_id"), "meta_id", highest + 1)
+    return Change(known.select("order_item_id", "meta_id"), known.unionByName(new.select("meta_id", *columns)))
+
+
+def set_item_meta(itemmeta: DataFrame, updates: DataFrame) -> DataFrame:
+    """All item meta with ``updates`` set, see :func:`item_meta_change`."""
+    return item_meta_change(itemmeta, updates).applied_to(itemmeta)
+
+
+def save_item_meta(store: VersionedStore, updates: DataFrame) -> Version:
+    """Sets ``updates`` in a stored item meta table; only the buckets of their items are read and written."""
+    updates = written_table(updates, "item-meta")
+    part = store.touched_by("itemmeta", updates)
+    return store.apply({"itemmeta": item_meta_change(part, updates, store.latest().highest["itemmeta"])})
 
 
 def serialized_payloads(df: DataFrame, columns: list[str], kind: str) -> DataFrame:

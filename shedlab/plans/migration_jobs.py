@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from shedlab.operators import migration as M
 from shedlab.session import cut_lineage, scratch_path
-from shedlab.sources import snapshots
 from shedlab.sources.dump import dump_errors, load_dump, staged_records
 from shedlab.plans.outputs import write_and_read
 from shedlab.sources.store import OrderStore, read_store, read_table, write_store
+from shedlab.sources.versions import VersionedStore
 
 
 def staged_store(spark: SparkSession, base: str) -> OrderStore:
@@ -28,9 +28,9 @@ def _inputs(spark: SparkSession, base: str):
     return staged_store(spark, base), read_store(spark, base), M.empty_map(spark), M.empty_map(spark)
 
 
-def _run(spark: SparkSession, base: str) -> M.MigrationResult:
+def _run(spark: SparkSession, base: str) -> M.Migration:
     staging, dest, pm, im = _inputs(spark, base)
-    return M.migrate(staging, dest, pm, im)
+    return M.Migration(staging, dest, pm, im)
 
 
 def load_order_dump(spark: SparkSession, base: str) -> DataFrame:
@@ -127,7 +127,7 @@ def migration_collision_check(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).problems
 
 
-def _map_summary(result: M.MigrationResult, staging_posts: DataFrame, post_map: DataFrame) -> DataFrame:
+def _map_summary(result: M.Migration, staging_posts: DataFrame, post_map: DataFrame) -> DataFrame:
     allocated = result.maps.post_new.select("old_id", F.lit(True).alias("_new"))
     types = staging_posts.select(F.col("ID").alias("old_id"), "post_type")
     return post_map.join(allocated, "old_id", "left").join(types, "old_id", "left").select(
@@ -136,14 +136,40 @@ def _map_summary(result: M.MigrationResult, staging_posts: DataFrame, post_map:
 
 
 def migrate_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Run the whole migration, publish the new store and maps into a fresh
-    snapshot folder of the shared checkpoint area, and list the post map."""
+    """Run the whole migration, begin a versioned store with the result and the
+    maps in the shared checkpoint area, and list the post map."""
     staging, dest, pm, im = _inputs(spark, base)
-    result = M.migrate(staging, dest, pm, im)
+    result = M.Migration(staging, dest, pm, im)
     M.ensure_safe(result)
-    folder = snapshots.publish(result.store, result.post_map, result.item_map, scratch_path(spark, "migration"))
-    _, post_map, _ = snapshots.read_snapshot(spark, folder)
-    return _map_summary(result, staging.posts, post_map)
+    store = _begin(result, scratch_path(spark, "migration"))
+    return _map_summary(result, staging.posts, store.read("post_map"))
+
+
+def _begin(result: M.Migration, folder: str) -> VersionedStore:
+    store = VersionedStore(result.dest.posts.sparkSession, folder)
+    store.begin({**result.store.tables(), "post_map": result.post_map, "item_map": result.item_map})
+    return store
+
+
+def migrate_into(store: VersionedStore, staging: OrderStore) -> M.Migration:
+    """Merge a staged dump into a versioned store; only the buckets that the dump touches are rewritten."""
+    version = store.latest()
+    result = M.Migration(staging, store.store(version), store.read("post_map", version), store.read("item_map", version), highest=version.highest)
+    M.ensure_safe(result)
+    store.apply(result.changes)
+    return result
+
+
+def migration_skipped_records(spark: SparkSession, base: str) -> DataFrame:
+    """Staged orders, refunds and items that a first run leaves behind, with the reason."""
+    result = _run(spark, base)
+    return M.skipped_records(result.staging, result.maps)
+
+
+def migration_lost_results(spark: SparkSession, base: str) -> DataFrame:
+    """Stored lab results that the dump would erase or change."""
+    result = _run(spark, base)
+    return M.lost_results(result.staging, result.dest, result.item_map)
 
 
 def _business(store, post_map, item_map):
@@ -167,16 +193,16 @@ def migration_rerun(spark: SparkSession, base: str) -> DataFrame:
     published result of the first, and list every business change the second
     run makes (expected: none)."""
     staging, dest, pm, im = _inputs(spark, base)
-    first = M.migrate(staging, dest, pm, im)
+    first = M.Migration(staging, dest, pm, im)
     M.ensure_safe(first)
     root = scratch_path(spark, "migration-rerun")
-    folder1 = snapshots.publish(first.store, first.post_map, first.item_map, root)
-    store1, pm1, im1 = snapshots.read_snapshot(spark, folder1)
+    published = _begin(first, root)
+    store1, pm1, im1 = published.store(), published.read("post_map"), published.read("item_map")
     # The second run is diffed, not published: if a skipped staged record
     # shares an ID with one allocated by the first run, the collision check
     # would stop a real run, and the diff shows what it would have changed.
-    second = M.migrate(staging, store1, pm1, im1)
-    store2 = M.OrderStore(*[cut_lineage(df) for df in second.store.tables().values()])
+    second = M.Migration(staging, store1, pm1, im1)
+    store2 = OrderStore(*[cut_lineage(df) for df in second.store.tables().values()])
     pm2, im2 = cut_lineage(second.post_map), cut_lineage(second.item_map)
     a = _business(store1, pm1, im1).groupBy("store_table", "record_id", "body").agg(F.count(F.lit(1)).alias("n1"))
     b = _business(store2, pm2, im2).groupBy("store_table", "record_id", "body").agg(F.count(F.lit(1)).alias("n2"))

@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame
 
+from shedlab.operators import typed
 from shedlab.session import scratch_path
+from shedlab.sources.versions import VersionedStore
 
 
 def write_and_read(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
@@ -17,5 +19,13 @@ def write_and_read(df: DataFrame, name: str, folder: str | None = None) -> DataF
     return df.sparkSession.read.parquet(path)
 
 
+def write_item_meta(itemmeta: DataFrame, updates: DataFrame, folder: str) -> VersionedStore:
+    """Begin a store in ``folder`` with ``itemmeta`` and ``updates`` set in it.
+    Later updates go through ``typed.save_item_meta``, which rewrites only what they touch."""
+    store = VersionedStore(itemmeta.sparkSession, folder)
+    store.begin({"itemmeta": typed.set_item_meta(itemmeta, updates)})
+    return store
+
+
 def output_folder(df: DataFrame, name: str) -> str:
     return scratch_path(df.sparkSession, name)

@@ -3,7 +3,9 @@
 import datetime as dt
 
 from shedlab.operators import results as R
+from shedlab.operators import typed
 from shedlab.sources import sheets
+from shedlab.sources.versions import VersionedStore
 from tests.helpers import store
 
 LINES = "file_name string, line_no int, line string"
@@ -47,7 +49,7 @@ def test_import_status_and_write_back(spark):
     got = {(r.kind, r.specimen_no, r.slot): (r.result, r.source) for r in imported.collect()}
     assert got == {("M", 1, 0): ("Homozygous", "upload"), ("S", 2, 0): ("", "upload"),
                    ("S", 2, 2): ("Rerun in progress", "upload"), ("M", 3, 0): ("Heterozygous", "stored")}
-    back = {(r.kind, r.specimen_no, r.slot): r.result for r in R.current_results(R.results_into_itemmeta(s.itemmeta, imported)).collect()}
+    back = {(r.kind, r.specimen_no, r.slot): r.result for r in R.current_results(typed.set_item_meta(s.itemmeta, R.result_meta_updates(imported))).collect()}
     assert back == {k: v[0] for k, v in got.items()}
     tests = spark.createDataFrame(
         [(1, 77, 1, 0, "M", 0, "main", "Albino"), (1, 77, 2, 0, "S", 0, "secondary", "Pied"),
@@ -131,3 +133,15 @@ def test_edit_feed_matches_replay_on_tables(spark, data_dir):
     assert {r.seq: r.outcome for r in R.edit_outcomes(edits, stored).collect()} == outcomes
     got = {(r.item_id, r.kind, r.specimen_no, r.slot): (r.result, r.last_seq) for r in R.apply_result_edits(edits, stored).collect()}
     assert got == final
+
+
+def test_import_of_one_item_rewrites_one_bucket(spark, tmp_folder):
+    rows = [(10 * i + k, i, key, "Negative") for i in range(1, 61) for k, key in enumerate(["_sub_test_result_1_0", "_qty"])]
+    published = VersionedStore(spark, tmp_folder)
+    before = published.begin({"itemmeta": store(spark, itemmeta=rows).itemmeta}, buckets=16)
+    new = spark.createDataFrame([(5, "S", 1, 0, "Homozygous", "upload"), (5, "S", 1, 1, "Negative", "upload"), (6, "S", 1, 0, "Negative", "stored")],
+                                "item_id bigint, kind string, specimen_no int, slot int, result string, source string")
+    after = typed.save_item_meta(published, R.result_meta_updates(new))
+    assert len(set(after.places["itemmeta"].values()) - set(before.places["itemmeta"].values())) == 1
+    found = {(r.meta_id, r.order_item_id, r.meta_key, r.meta_value) for r in published.read("itemmeta").collect()}
+    assert found == (set(rows) - {(50, 5, "_sub_test_result_1_0", "Negative")}) | {(50, 5, "_sub_test_result_1_0", "Homozygous"), (602, 5, "_sub_test_result_1_1", "Negative")}
