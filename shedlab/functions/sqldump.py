@@ -1,30 +1,32 @@
 """Reading the rows of ``INSERT`` statements in a SQL dump as data.
 
-Dump text is never executed: only ``INSERT INTO t [(cols)] VALUES (...),(...)``
-statements are read, their tuples returned as lists of strings (``None`` for
-NULL).  Runs on Arrow batches inside executor tasks.
+Dump text is never executed.  One strict reader serves both loading and
+reporting: a statement is read in full, or it can't be read and says why.
+Runs on Arrow batches inside executor tasks.
 """
 
 from __future__ import annotations
 
 import re
-
 import sys
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
 _ESCAPES = {"0": "\x00", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a"}
-_HEAD = re.compile(r"INSERT\s+(?:IGNORE\s+)?INTO\s+`?([^`\s(]+)`?\s*(\(([^)]*)\))?\s*VALUES\s*", re.IGNORECASE)
+_ESCAPED = re.compile(r"\\(.)|''", re.DOTALL)
+_INSERT = re.compile(r"\s*INSERT\b", re.IGNORECASE)
+_HEAD = re.compile(r"\s*INSERT\s+(?:IGNORE\s+)?INTO\b\s*(?:`[^`]+`|[^\s`(]+)\s*(?:\((?P<columns>[^()]*)\))?\s*\bVALUES\b", re.IGNORECASE)
 _TAIL = re.compile(r"\s*(?:;?\s*\Z|ON\s+DUPLICATE\s+KEY\s+UPDATE\b)", re.IGNORECASE)
-_STRICT_HEAD = re.compile(r"\s*INSERT\s+(?:IGNORE\s+)?INTO\b\s*(?:`[^`]+`|[^\s`(]+)\s*(?:\((?P<columns>[^()]*)\))?\s*\bVALUES\b", re.IGNORECASE)
 _VALUE = r"(?:NULL|[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|'(?:[^'\\]++|\\.|'')*+')"
+_VALUES = re.compile(_VALUE, re.IGNORECASE | re.DOTALL)
 _KEY = re.compile(r"(')?([+-]?)0*([0-9]{1,19})(?(1)')")
 
 
 class DumpFormatError(ValueError):
-    """A statement that starts like an INSERT but cannot be read."""
+    """An INSERT statement that can't be read in full."""
 
 
 def strip_leading_comments(text: str) -> str:
@@ -45,104 +47,54 @@ def strip_leading_comments(text: str) -> str:
     return text[pos:]
 
 
-def parse_insert(text: str):
-    """(table, column list or None, list of tuples) of an INSERT statement,
-    or None when the statement is not an INSERT."""
-    body = strip_leading_comments(text)
-    head = _HEAD.match(body)
-    if not head:
-        return None
-    columns = None
-    if head.group(3) is not None:
-        columns = [c.strip().strip("`") for c in head.group(3).split(",")]
-    rows = []
-    pos = head.end()
-    n = len(body)
-    while True:
-        while pos < n and body[pos].isspace():
-            pos += 1
-        if pos >= n or body[pos] != "(":
-            raise DumpFormatError(f"expected '(' at {pos}")
-        pos += 1
-        row = []
-        while True:
-            while pos < n and body[pos] in " \t\r\n":
-                pos += 1
-            if pos < n and body[pos] == "'":
-                pos += 1
-                out = []
-                while True:
-                    if pos >= n:
-                        raise DumpFormatError("unterminated string")
-                    ch = body[pos]
-                    if ch == "\\" and pos + 1 < n:
-                        nxt = body[pos + 1]
-                        out.append(_ESCAPES.get(nxt, nxt))
-                        pos += 2
-                    elif ch == "'":
-                        if pos + 1 < n and body[pos + 1] == "'":
-                            out.append("'")
-                            pos += 2
-                        else:
-                            pos += 1
-                            break
-                    else:
-                        out.append(ch)
-                        pos += 1
-                row.append("".join(out))
-            else:
-                start = pos
-                while pos < n and body[pos] not in ",)":
-                    pos += 1
-                token = body[start:pos].strip()
-                row.append(None if token.upper() == "NULL" else token)
-            while pos < n and body[pos] in " \t\r\n":
-                pos += 1
-            if pos >= n:
-                raise DumpFormatError("unterminated tuple")
-            if body[pos] == ",":
-                pos += 1
-                continue
-            if body[pos] == ")":
-                pos += 1
-                break
-            raise DumpFormatError(f"unexpected {body[pos]!r}")
-        rows.append(row)
-        while pos < n and body[pos].isspace():
-            pos += 1
-        if pos < n and body[pos] == ",":
-            pos += 1
-            continue
-        break
-    if not _TAIL.match(body, pos):
-        raise DumpFormatError("trailing text after the last tuple")
-    return head.group(1), columns, rows
+@lru_cache(maxsize=64)
+def _row(count: int) -> re.Pattern:
+    return re.compile(rf"\s*\(\s*({_VALUE})(?:\s*,\s*{_VALUE}){{{count - 1}}}\s*\)\s*", re.IGNORECASE | re.DOTALL)
 
 
-def insert_error(text: str, width: int) -> str | None:
-    """Why an INSERT statement can't be read in full, or None if it can.
+def _plain(value: str) -> str | None:
+    """The text of a value: unquoted and unescaped, None for NULL."""
+    if value[0] != "'":
+        return None if value.upper() == "NULL" else value
+    return _ESCAPED.sub(lambda m: "'" if m[1] is None else _ESCAPES.get(m[1], m[1]), value[1:-1])
+
+
+def read_insert(text: str, width: int) -> tuple[list[str] | None, list[list[str | None]]]:
+    """(columns if listed, rows) of an INSERT statement, or a DumpFormatError.
 
     Each row needs a value per listed column, or else ``width`` values, of
     which the first is a 64-bit key.  Width 0 means that no table is known."""
     if not width:
-        return "the file's name matches no table"
-    head = _STRICT_HEAD.match(text)
+        raise DumpFormatError("the file's name matches no table")
+    head = _HEAD.match(text)
     if not head:
-        return "expected INSERT INTO a table, its columns if any, and VALUES"
-    count = width if head["columns"] is None else head["columns"].count(",") + 1
-    row = re.compile(rf"\s*\(\s*({_VALUE})(?:\s*,\s*{_VALUE}){{{count - 1}}}\s*\)\s*", re.IGNORECASE | re.DOTALL)
+        raise DumpFormatError("expected INSERT INTO a table, its columns if any, and VALUES")
+    columns = None if head["columns"] is None else [c.strip().strip("`") for c in head["columns"].split(",")]
+    row, rows = _row(len(columns or range(width))), []
     at, more = head.end(), True
     while more:
         found = row.match(text, at)
         if not found:
-            return f"expected a row of {count} values at character {at}"
+            raise DumpFormatError(f"expected a row of {len(columns or range(width))} values at character {at}")
         key = _KEY.fullmatch(found[1])
         if not key or not -(1 << 63) <= int(key[2] + key[3]) < 1 << 63:
-            return f"the row at character {at} has no integer key"
+            raise DumpFormatError(f"the row at character {at} has no integer key")
+        rows.append([_plain(v) for v in _VALUES.findall(text, found.start(1), found.end())])
         at = found.end()
         more = text.startswith(",", at)
         at += more
-    return None if _TAIL.match(text, at) else f"unexpected text at character {at}"
+    if not _TAIL.match(text, at):
+        raise DumpFormatError(f"unexpected text at character {at}")
+    return columns, rows
+
+
+def insert_error(text: str, width: int) -> str | None:
+    """Why an INSERT statement can't be read in full, or None if it can."""
+    try:
+        read_insert(text, width)
+    except DumpFormatError as error:
+        return str(error)
+    return None
 
 
 def insert_errors(texts: pd.Series, widths: pd.Series) -> pd.Series:
@@ -164,16 +116,17 @@ def tuple_batches(batches):
         files = batch.column("file_name").to_pylist()
         stmts = batch.column("stmt_no").to_pylist()
         texts = batch.column("text").to_pylist()
-        for f, s, text in zip(files, stmts, texts):
+        widths = batch.column("width").to_pylist()
+        for f, s, text, width in zip(files, stmts, texts, widths):
+            text = strip_leading_comments(text or "")
+            if not _INSERT.match(text):
+                continue
             try:
-                parsed = parse_insert(text or "")
+                columns, rows = read_insert(text, width)
             except DumpFormatError as exc:
                 for k, v in zip(names, [f, s, 0, None, None, str(exc)]):
                     cols[k].append(v)
                 continue
-            if parsed is None:
-                continue
-            _, columns, rows = parsed
             for i, row in enumerate(rows):
                 for k, v in zip(names, [f, s, i, columns, row, None]):
                     cols[k].append(v)

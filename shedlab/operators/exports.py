@@ -3,7 +3,9 @@ worklist, wide mutation sheet, labels, result report and notifications."""
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
 from collections.abc import Sequence
 
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from shedlab import config as C
 from shedlab.functions.text import php_trim, remove_parentheses
 from shedlab.operators.ordered import dense_number, id_bucket
+from shedlab.sources.files import join_parts, write_files
 
 
 # ---------------------------------------------------------------- selection
@@ -150,14 +153,18 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV with a header, quoting like a spreadsheet and leaving
-    missing values empty.  An ordered ``df`` (a global sort) is written as
-    part files in that order, so a large sheet never passes through one task."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Write one CSV file with a header, quoting like a spreadsheet and leaving
+    missing values empty.  An ordered ``df`` (a global sort) is written in
+    parts, which are then joined in that order."""
+    parts = f"{path}-parts"
+    df.write.mode("errorifexists").options(**CSV_OPTIONS | {"header": "false"}).csv(parts)
+    head = io.StringIO()
+    csv.writer(head, lineterminator="\n").writerow(df.columns)
+    join_parts(df.sparkSession, parts, path, head.getvalue())
 
 
 def write_mutation_sheet(long: DataFrame, folder: str, now: dt.datetime | None = None) -> str | None:
-    """Write the wide sheet under a timestamped name; nothing if no row."""
+    """Write the wide sheet as one file with a timestamped name; nothing if no row."""
     if long.isEmpty():
         return None
     stamp = (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%d-%H-%M-%S")
@@ -228,9 +235,9 @@ def label_sheets(labels: DataFrame, per_page: int = C.LABELS_PER_PAGE) -> DataFr
     return per_order.select("order_id", "labels", "page_breaks", F.concat(F.lit(head), body, F.lit("</body></html>\n")).alias("html"))
 
 
-def write_documents(documents: DataFrame, folder: str) -> None:
-    """Write the ``html`` of each order as the one file in ``order_id=N`` under ``folder``."""
-    documents.select("order_id", "html").write.mode("errorifexists").partitionBy("order_id").option("lineSep", "\n").text(folder)
+def write_documents(documents: DataFrame, folder: str) -> int:
+    """Write the ``html`` of each order as the file ``<order_id>.html`` in ``folder``."""
+    return write_files(documents.select(F.format_string("%d.html", "order_id").alias("name"), F.col("html").alias("content")), folder)
 
 
 # ---------------------------------------------------------------- reports
@@ -387,20 +394,5 @@ def customer_results_view(orders: DataFrame, specimens: DataFrame, status: DataF
 
 
 def results_by_test(status: DataFrame) -> DataFrame:
-    """Per test name: how many requested tests exist, are complete or pending,
-    and how the completed ones split over the result values (exact text)."""
-    per_value = status.filter(F.col("state") == "Complete").groupBy("test_type", "test", "result").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    values = per_value.groupBy("test_type", "test").agg(
-        F.map_from_entries(F.collect_list(F.struct("result", "n"))).alias("results")
-    )
-    totals = status.groupBy("test_type", "test").agg(
-        F.count(F.lit(1)).alias("tests"),
-        F.count_if(F.col("state") == "Complete").alias("complete"),
-        F.count_if(F.col("state") == "Pending").alias("pending"),
-    )
-    return totals.join(values, ["test_type", "test"], "left").select(
-        "test_type", "test", "tests", "complete", "pending",
-        F.coalesce("results", F.create_map().cast("map<string,bigint>")).alias("results"),
-    )
+    """How many requested tests of each name are pending, and how many have each result (exact text)."""
+    return status.groupBy("test_type", "test", "state", "result").agg(F.count("*").alias("tests"))

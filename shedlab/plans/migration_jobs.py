@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shedlab.operators import migration as M
 from shedlab.session import cut_lineage, scratch_path
-from shedlab.sources.dump import dump_errors, load_dump, staged_records
+from shedlab.sources.dump import dump_errors, file_report, load_dump, staged_records
+from shedlab.sources.files import file_names, read_lines
 from shedlab.plans.outputs import write_and_read
 from shedlab.sources.store import OrderStore, read_store, read_table, write_store
 from shedlab.sources.versions import VersionedStore
@@ -24,6 +25,20 @@ def staged_store(spark: SparkSession, base: str) -> OrderStore:
     return read_store(spark, folder)
 
 
+def load_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of uploaded dump files into the staged store, and report
+    what each file brought.  Nothing is staged if an INSERT can't be read in full."""
+    target, names = scratch_path(spark, "staging"), file_names(spark, folder)
+    tuples = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        tuples.append(write_and_read(df, "dump_tuples", target))
+        return tuples[0]
+
+    write_store(load_dump(read_lines(spark, folder), keep=keep, files=names), target)
+    return file_report(names, tuples[0])
+
+
 def _inputs(spark: SparkSession, base: str):
     return staged_store(spark, base), read_store(spark, base), M.empty_map(spark), M.empty_map(spark)
 

@@ -69,3 +69,13 @@ STORE_SCHEMAS = {"posts": POSTS, "postmeta": POSTMETA, "items": ITEMS, "itemmeta
 STORE_KEYS = {"posts": "ID", "postmeta": "meta_id", "items": "order_item_id", "itemmeta": "meta_id"}
 
 RESULT_KEY = ["item_id", "kind", "specimen_no", "slot"]
+# A result as a stream of edits keeps it: '' once it is deleted, and the last edit applied besides the last that wrote it.
+RESULT_STATE = T.StructType([
+    T.StructField("item_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("specimen_no", T.IntegerType()),
+    T.StructField("slot", T.IntegerType()),
+    T.StructField("result", T.StringType()),
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("applied_seq", T.LongType()),
+])

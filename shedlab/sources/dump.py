@@ -8,7 +8,9 @@ rows of INSERT statements are read, and the first row loaded for a key wins
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shedlab.functions.sqldump import TUPLE_SCHEMA, insert_errors, tuple_batches
@@ -31,31 +33,29 @@ class DumpRoutingError(ValueError):
     """The dump's files do not map one-to-one onto the four store tables."""
 
 
-def table_of(name: str) -> str | None:
-    low = name.lower()
-    for table, fragment in TABLE_ROUTES:
-        if fragment in low:
-            return table
-    return None
-
-
-def route_files(lines: DataFrame) -> DataFrame:
-    """(file_name, store_table) for every dump file.  Fails on a non-.sql
-    file, a name that matches no table, or a table without any file.  Only
-    the distinct file names reach the Spark driver."""
-    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
-    routes = []
-    for name in names:
-        if not name.lower().endswith(".sql"):
-            raise DumpRoutingError(f"not a .sql file: {name}")
-        table = table_of(name)
-        if table is None:
-            raise DumpRoutingError(f"no table matches file name: {name}")
-        routes.append((name, table))
-    missing = {t for t, _ in TABLE_ROUTES} - {t for _, t in routes}
+def table_of(file_name: str | Column) -> Column:
+    """The table that a dump file fills, by its lower-cased name; null if it matches none."""
+    found = F.lit(None).cast("string")
+    for table, fragment in reversed(TABLE_ROUTES):
+        found = F.when(F.lower(file_name).contains(fragment), table).otherwise(found)
+    return found
+
+
+def _width(file_name: str | Column) -> Column:
+    """Number of columns of a file's table, 0 if there is none."""
+    table = table_of(file_name)
+    return F.coalesce(*(F.when(table == name, len(schema.fields)) for name, schema in STORE_SCHEMAS.items()), F.lit(0))
+
+
+def check_files(files: DataFrame) -> None:
+    """Fails on a non-.sql file, a name that matches no table, or a table without any file."""
+    named = files.select("file_name").distinct().withColumn("store_table", table_of("file_name"))
+    wrong = named.filter(F.col("store_table").isNull() | ~F.lower("file_name").endswith(".sql")).orderBy("file_name").head(1)
+    if wrong:
+        raise DumpRoutingError(f"not a .sql file of a known table: {wrong[0].file_name}")
+    missing = {t for t, _ in TABLE_ROUTES} - {r.store_table for r in named.select("store_table").distinct().collect()}
     if missing:
         raise DumpRoutingError(f"no dump file for table(s): {', '.join(sorted(missing))}")
-    return lines.sparkSession.createDataFrame(routes, "file_name string, store_table string")
 
 
 def statement_lines(lines: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def statements(lines: DataFrame) -> DataFrame:
 
 def insert_tuples(lines: DataFrame) -> DataFrame:
     """One row per INSERT tuple with its file, statement and position."""
-    stmts = statements(lines).filter(F.col("text").rlike("(?i)insert"))
+    stmts = statements(lines).filter(F.col("text").rlike("(?i)insert")).withColumn("width", _width("file_name"))
     return stmts.mapInArrow(tuple_batches, TUPLE_SCHEMA)
 
 
@@ -91,14 +91,11 @@ def dump_errors(lines: DataFrame) -> DataFrame:
     """INSERT statements that can't be read in full: (file_name, statement_no,
     line_no, error), numbered from 1 in their file.  ``line_no`` is where INSERT
     stands, after blank lines and comments."""
-    width = F.lit(0)
-    for table, fragment in reversed(TABLE_ROUTES):
-        width = F.when(F.lower("file_name").contains(fragment), len(STORE_SCHEMAS[table].fields)).otherwise(width)
     code = F.filter("lines", lambda x: ~x["line"].rlike(r"^\s*(--.*)?$"))
     begun = statement_lines(lines.withColumn("line", F.coalesce("line", F.lit("")))).withColumn("line_no", F.get(code, F.lit(0))["line_no"])
     text = _text(F.filter("lines", lambda x: x["line_no"] >= F.col("line_no")))
     inserts = begun.withColumn("text", text).filter(F.col("text").rlike(r"(?i)^\s*insert\b"))
-    checked = inserts.withColumn("error", F.pandas_udf(insert_errors, "string")("text", width))
+    checked = inserts.withColumn("error", F.pandas_udf(insert_errors, "string")("text", _width("file_name")))
     return checked.filter(F.col("error").isNotNull()).select(
         "file_name", (F.col("stmt_no") + 1).cast("int").alias("statement_no"), F.col("line_no").cast("int"), "error"
     )
@@ -122,31 +119,46 @@ def _typed_fields(table: str) -> list:
     return out
 
 
-def load_dump(lines: DataFrame, keep=None) -> OrderStore:
+def load_dump(lines: DataFrame, keep=None, files: DataFrame | None = None) -> OrderStore:
     """The four staged tables of a dump, typed with the store schemas; for a
     repeated key the first row loaded wins.
 
     An INSERT statement that can't be read, or a row without a usable key,
     fails the job when its rows are first used, so no row is lost unnoticed.
 
-    ``keep`` materialises the parsed tuples once (for example
+    ``files`` names all files if there may be some without a line.  ``keep`` materialises the parsed tuples once (for example
     ``session.cut_lineage`` or a written table) so the four tables do not
     each parse the dump again."""
-    routes = route_files(lines)
-    tuples = insert_tuples(lines).join(F.broadcast(routes), "file_name")
+    check_files(lines if files is None else files)
+    tuples = insert_tuples(lines).withColumn("store_table", table_of("file_name"))
     place = F.format_string("unreadable INSERT in %s, statement %d: ", "file_name", "stmt_no")
     tuples = tuples.filter(F.when(F.col("error").isNull(), True).otherwise(F.raise_error(F.concat(place, "error"))))
     if keep is not None:
         tuples = keep(tuples)
-    tables = {}
-    for table, schema in STORE_SCHEMAS.items():
-        key = STORE_KEYS[table]
-        rows = tuples.filter(F.col("store_table") == table).select(
-            F.struct("file_name", "stmt_no", "tuple_no").alias("_load"), *_typed_fields(table)
-        ).filter(F.when(F.col(key).isNotNull(), True).otherwise(F.raise_error(F.format_string(f"row of {table} without a key in %s, statement %d", "_load.file_name", "_load.stmt_no"))))
-        first = rows.groupBy(key).agg(F.min_by(F.struct(*[f.name for f in schema.fields]), "_load").alias("r"))
-        tables[table] = first.select("r.*")
-    return OrderStore(tables["posts"], tables["postmeta"], tables["items"], tables["itemmeta"])
+    return OrderStore(*(first_rows(tuples, table).select("r.*") for table in ("posts", "postmeta", "items", "itemmeta")))
+
+
+def first_rows(tuples: DataFrame, table: str) -> DataFrame:
+    """The rows that a table keeps: (r, load), with the file, statement and
+    position that each comes from."""
+    key, names = STORE_KEYS[table], [f.name for f in STORE_SCHEMAS[table].fields]
+    place = F.format_string(f"row of {table} without a key in %s, statement %d", "_load.file_name", "_load.stmt_no")
+    rows = tuples.filter(F.col("store_table") == table).select(F.struct("file_name", "stmt_no", "tuple_no").alias("_load"), *_typed_fields(table))
+    rows = rows.filter(F.when(F.col(key).isNotNull(), True).otherwise(F.raise_error(place)))
+    return rows.groupBy(key).agg(F.min_by(F.struct(*names), "_load").alias("r"), F.min("_load").alias("load")).select("r", "load")
+
+
+def file_report(files: DataFrame, tuples: DataFrame) -> DataFrame:
+    """What each dump file brought: (file_name, store_table, inserts, rows_read, rows_kept).
+    Rows that repeat a key loaded earlier aren't kept."""
+    read = tuples.groupBy("file_name", "stmt_no").agg(F.count("*").alias("n")).groupBy("file_name").agg(
+        F.count("*").alias("inserts"), F.sum("n").alias("rows_read")
+    )
+    kept = reduce(DataFrame.union, (first_rows(tuples, table).select("load.file_name") for table in STORE_KEYS))
+    kept = kept.groupBy("file_name").agg(F.count("*").alias("rows_kept"))
+    counts = files.select("file_name").distinct().join(read, "file_name", "left").join(kept, "file_name", "left")
+    none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return counts.select("file_name", table_of("file_name").alias("store_table"), none("inserts"), none("rows_read"), none("rows_kept"))
 
 
 def staged_records(store: OrderStore) -> DataFrame:

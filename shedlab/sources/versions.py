@@ -12,19 +12,19 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shedlab.schemas import ID_MAP, STORE_KEYS, STORE_SCHEMAS
+from shedlab.schemas import ID_MAP, RESULT_STATE, STORE_KEYS, STORE_SCHEMAS
 from shedlab.session import written_table
 from shedlab.sources.store import OrderStore
 
 #: The column that deals a table's rows to buckets.
-DEALT_BY = {"posts": "ID", "postmeta": "post_id", "items": "order_item_id", "itemmeta": "order_item_id", "post_map": "old_id", "item_map": "old_id"}
-SCHEMAS = {**STORE_SCHEMAS, "post_map": ID_MAP, "item_map": ID_MAP}
-IDS = {**STORE_KEYS, "post_map": "old_id", "item_map": "old_id"}
+DEALT_BY = {"posts": "ID", "postmeta": "post_id", "items": "order_item_id", "itemmeta": "order_item_id", "post_map": "old_id", "item_map": "old_id", "results": "item_id"}
+SCHEMAS = {**STORE_SCHEMAS, "post_map": ID_MAP, "item_map": ID_MAP, "results": RESULT_STATE}
+IDS = {**DEALT_BY, **STORE_KEYS}
 #: Rows that a bucket should hold when a store is begun.
 BUCKET_ROWS = 1_000_000
 
@@ -43,12 +43,14 @@ class Change:
 
 @dataclass(frozen=True)
 class Version:
-    """Where each bucket of each table lies, how many there are, and the highest ID of each table so far."""
+    """Where each bucket of each table lies, how many there are, and the highest
+    ID of each table so far; a stream marks its versions with their batch."""
 
     number: int
     buckets: int
     places: dict[str, dict[int, str]]
     highest: dict[str, int]
+    batch: int | None = None
 
 
 class VersionedStore:
@@ -56,16 +58,18 @@ class VersionedStore:
         self.spark, self.root = spark, root
         self.lists = os.path.join(root, "versions")
 
-    def latest(self) -> Version | None:
-        """The newest version whose list is complete; None before the first."""
+    def latest(self, batch: int | None = None) -> Version | None:
+        """The newest version whose list is complete, or the newest up to a batch; None before the first."""
         for number in sorted((int(n) for n in self._names(self.lists) if n.isdigit()), reverse=True):
             text = "\n".join(r.value for r in self.spark.read.text(os.path.join(self.lists, str(number)), wholetext=True).collect())
             try:
                 kept = json.loads(text)
             except ValueError:  # another run is just writing it, or failed to
                 continue
+            if batch is not None and kept["batch"] is not None and kept["batch"] > batch:
+                continue
             places = {table: {int(b): folder for b, folder in found.items()} for table, found in kept["places"].items()}
-            return Version(number, kept["buckets"], places, kept["highest"])
+            return Version(number, kept["buckets"], places, kept["highest"], kept["batch"])
         return None
 
     def read(self, table: str, version: Version | None = None, buckets: set[int] | None = None) -> DataFrame:
@@ -88,7 +92,7 @@ class VersionedStore:
         """After all lists, also those that a failed run left incomplete."""
         return max((int(n) for n in self._names(self.lists) if n.isdigit()), default=0) + 1
 
-    def apply(self, changes: dict[str, Change]) -> Version:
+    def apply(self, changes: dict[str, Change], batch: int | None = None) -> Version:
         """Publishes the latest version with ``changes``; rewrites only the buckets that they touch.
 
         Fails if another run has published a version in between."""
@@ -103,7 +107,7 @@ class VersionedStore:
             touched = {r.bucket for r in keys.select(bucket_of(key, before.buckets).alias("bucket")).distinct().collect()}
             if touched:
                 written[table] = change.applied_to(self.read(table, before, touched)), touched
-        return self._publish(number, before, before.buckets, written)
+        return self._publish(number, before, before.buckets, written, batch)
 
     def touched_by(self, table: str, rows: DataFrame) -> DataFrame:
         """The part of a table that holds the records of ``rows``: their buckets."""
@@ -111,7 +115,8 @@ class VersionedStore:
         found = rows.select(bucket_of(key, version.buckets).alias("bucket")).distinct().collect()
         return self.read(table, version, {r.bucket for r in found})
 
-    def _publish(self, number: int, before: Version | None, buckets: int, tables: dict[str, tuple[DataFrame, set[int] | None]]) -> Version:
+    def _publish(self, number: int, before: Version | None, buckets: int, tables: dict[str, tuple[DataFrame, set[int] | None]],
+                 batch: int | None = None) -> Version:
         places = {table: dict(found) for table, found in before.places.items()} if before else {}
         highest = dict(before.highest) if before else {}
         for table, (rows, touched) in tables.items():
@@ -123,7 +128,7 @@ class VersionedStore:
             places[table] = kept | new
             top = self.spark.read.schema(SCHEMAS[table]).parquet(*new.values()).agg(F.max(IDS[table])).first()[0] if new else None
             highest[table] = max(highest.get(table, 0), top or 0)
-        version = Version(number, buckets, places, highest)
+        version = Version(number, buckets, places, highest, batch)
         self._write_list(version)
         return version
 
@@ -132,7 +137,7 @@ class VersionedStore:
         # Without overwriting, only one of several runs can create the file.
         out = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
         try:
-            out.write(bytearray(json.dumps({"buckets": version.buckets, "highest": version.highest, "places": version.places}).encode()))
+            out.write(bytearray(json.dumps(asdict(version)).encode()))
         finally:
             out.close()
 

@@ -1,12 +1,13 @@
 """Result edits as a stream.
 
-``sync_results`` keeps the results table current: every micro-batch appends
-its edits to an edit log, re-derives the results of the keys it touched from
-their logged history (so an edit that arrives after a later-numbered one of
-the same key still lands in seq order), and writes a full results snapshot
-and the batch's edit outcomes under the batch ID.  The stream checkpoint
-makes a restart resume after the last committed batch, and a re-run batch
-rewrites only its own folders, so no edit is applied twice.
+``sync_results`` keeps the results table current.  The state of each result is
+its value and the last edit applied to it, so most batches only look at the
+state of the keys they touch.  Edits are logged as well: only if one arrives
+after a later-numbered one of its key is that key's history read again.  Each
+batch publishes a version of the results, of which it rewrites only the buckets
+it touches, and the outcomes of its edits.  The stream checkpoint makes a
+restart resume after the last committed batch, and a batch that was published
+before isn't applied again.
 
 ``debounce_stream`` emits each burst of edits to one key once the watermark
 passes the burst's end; ``close_open_bursts`` closes the bursts still open
@@ -22,9 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shedlab.operators import results as R
-from shedlab.schemas import RESULT_KEY
+from shedlab.schemas import RESULT_KEY, RESULT_STATE
+from shedlab.session import written_table
+from shedlab.sources.versions import Change, VersionedStore
 
 EDIT_COLUMNS = ["seq", "ts", "editor_id", "item_id", "kind", "specimen_no", "slot", "result"]
+EDIT_SCHEMA = "seq bigint, ts timestamp, editor_id bigint, item_id bigint, kind string, specimen_no int, slot int, result string"
 RESULT_COLUMNS = [*RESULT_KEY, "result", "last_seq"]
 LOG_BUCKETS = 64
 
@@ -55,63 +59,62 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
 
 
 class ResultSync:
-    """State layout of a results sync under ``root``:
-    ``edit_log`` (edits by batch), ``snapshots/batch_id=N`` (results after
-    batch N) and ``outcomes/batch_id=N`` (outcome of each new edit and of
-    those that it changed)."""
+    """What a results sync keeps under ``root``: ``results`` (a versioned store,
+    see :class:`~shedlab.sources.versions.VersionedStore`), ``edit_log`` (edits
+    by batch and key bucket) and ``outcomes/batch_id=N`` (outcome of each new
+    edit and of those that it changed)."""
 
     def __init__(self, spark: SparkSession, root: str, stored: DataFrame):
         self.spark = spark
-        self.root = root
         self.stored = stored.select(*RESULT_KEY, "result")
+        self.results = VersionedStore(spark, os.path.join(root, "results"))
         self.log = os.path.join(root, "edit_log")
-        self.snapshots = os.path.join(root, "snapshots")
         self.outcomes = os.path.join(root, "outcomes")
 
-    def _batch_ids(self, path: str) -> list[int]:
-        return batch_ids(self.spark, path)
-
-    def snapshot(self, before: int | None = None) -> DataFrame | None:
-        """Results after the newest batch (older than ``before`` if given)."""
-        ids = [i for i in self._batch_ids(self.snapshots) if before is None or i < before]
-        if not ids:
-            return None
-        return self.spark.read.parquet(os.path.join(self.snapshots, f"batch_id={ids[-1]}"))
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        log_dir = os.path.join(self.log, f"batch_id={batch_id}")
-        earlier = [i for i in self._batch_ids(self.log) if i < batch_id]
-        incoming = R.distinct_edits(batch.select(*EDIT_COLUMNS)).withColumn("key_bucket", key_bucket())
-        # The edit log is partitioned by batch and by a hash bucket of the
-        # result key; a batch reads only the buckets its own edits touch.
-        buckets = [r.key_bucket for r in incoming.select("key_bucket").distinct().collect()]
-        prior_log = None
-        if earlier and buckets:
-            prior_log = (
-                spark.read.schema(incoming.schema).option("basePath", self.log).parquet(*[os.path.join(self.log, f"batch_id={i}") for i in earlier])
-                .filter(F.col("key_bucket").isin(buckets)).select(*EDIT_COLUMNS, "key_bucket")
-            )
-        fresh = incoming if prior_log is None else incoming.join(prior_log.select("seq"), "seq", "left_anti")
-        fresh.write.mode("overwrite").partitionBy("key_bucket").parquet(log_dir)
-        # A batch of redelivered edits only leaves no file to take a schema from.
-        fresh = spark.read.schema(incoming.schema).parquet(log_dir).select(*EDIT_COLUMNS)
-        touched = fresh.groupBy(*RESULT_KEY).agg(F.min("seq").alias("_from"))
-        history = fresh if prior_log is None else prior_log.drop("key_bucket").join(
-            touched, RESULT_KEY, "left_semi"
-        ).unionByName(fresh)
-        base = self.stored.join(touched, RESULT_KEY, "left_semi")
-        redone = R.apply_result_edits(history, base)
+        version = self.results.latest()
+        if version is None:
+            nothing = F.lit(None).cast("bigint")
+            self.results.begin({"results": self.stored.withColumns({"last_seq": nothing, "applied_seq": nothing})}, LOG_BUCKETS)
+        elif version.batch is not None and version.batch >= batch_id:
+            return
+        new = written_table(R.distinct_edits(batch.select(*EDIT_COLUMNS)), "edits")
+        state = self.results.touched_by("results", new).join(new.select(*RESULT_KEY).distinct(), RESULT_KEY, "left_semi")
+        late = new.join(state.select(*RESULT_KEY, "applied_seq"), RESULT_KEY).filter("seq <= applied_seq").select(*RESULT_KEY).distinct()
+        history, base = new, state
+        if late.head(1):
+            # Either delivered again, or late: only the log tells.
+            known = self._logged(late, batch_id)
+            new = written_table(new.join(known.select("seq"), "seq", "left_anti"), "edits")
+            late = written_table(new.join(state.select(*RESULT_KEY, "applied_seq"), RESULT_KEY).filter("seq < applied_seq").select(*RESULT_KEY).distinct(), "late-keys")
+            history = new.unionByName(known.join(late, RESULT_KEY, "left_semi"))
+            first = self.stored.join(late, RESULT_KEY, "left_semi").withColumns({c: F.lit(None).cast("bigint") for c in ("last_seq", "applied_seq")})
+            base = state.join(late, RESULT_KEY, "left_anti").unionByName(first)
+        new.withColumn("key_bucket", key_bucket()).write.mode("overwrite").partitionBy("key_bucket").parquet(os.path.join(self.log, f"batch_id={batch_id}"))
         # A late edit can change what became of those numbered after it.
-        outcomes = R.edit_outcomes(history, base).join(touched, RESULT_KEY).filter("seq >= _from").select(
-            "seq", *RESULT_KEY, "outcome"
+        since = new.groupBy(*RESULT_KEY).agg(F.min("seq").alias("_from"))
+        applied = written_table(R.edit_outcomes(history, base).join(since, RESULT_KEY), "outcomes")
+        applied.filter("seq >= _from").select("seq", *RESULT_KEY, "outcome").write.mode("overwrite").parquet(os.path.join(self.outcomes, f"batch_id={batch_id}"))
+        now = applied.groupBy(*RESULT_KEY).agg(
+            F.max_by("after", "seq").alias("result"), F.max(F.when(F.col("outcome") == "written", F.col("seq"))).alias("written"), F.max("seq").alias("applied_seq")
         )
-        previous = self.snapshot(before=batch_id)
-        if previous is None:
-            previous = self.stored.filter("result != ''").withColumn("last_seq", F.lit(None).cast("bigint"))
-        current = previous.join(touched, RESULT_KEY, "left_anti").unionByName(redone.select(*RESULT_COLUMNS))
-        outcomes.write.mode("overwrite").parquet(os.path.join(self.outcomes, f"batch_id={batch_id}"))
-        current.write.mode("overwrite").parquet(os.path.join(self.snapshots, f"batch_id={batch_id}"))
+        before = base.select(*RESULT_KEY, "last_seq")
+        changed = now.join(before, RESULT_KEY, "left").withColumn("last_seq", F.coalesce("written", "last_seq"))
+        self.results.apply({"results": Change(now.select(*RESULT_KEY), changed.select(*RESULT_STATE.names))}, batch_id)
+
+    def _logged(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """The edits of earlier batches to some keys; reads only the log's buckets of these."""
+        earlier = [os.path.join(self.log, f"batch_id={i}") for i in batch_ids(self.spark, self.log) if i < batch_id]
+        buckets = [r.b for r in keys.select(key_bucket().alias("b")).distinct().collect()]
+        schema = f"{EDIT_SCHEMA}, key_bucket int"
+        log = self.spark.read.schema(schema).option("basePath", self.log).parquet(*earlier) if earlier else self.spark.createDataFrame([], schema)
+        return log.filter(F.col("key_bucket").isin(buckets)).select(*EDIT_COLUMNS).join(keys, RESULT_KEY, "left_semi")
+
+    def current(self, batch_id: int | None = None) -> DataFrame:
+        """The results after the newest batch, or after the one given."""
+        version = self.results.latest(batch_id)
+        rows = self.results.read("results", version) if version else self.stored.withColumn("last_seq", F.lit(None).cast("bigint"))
+        return rows.filter("result != ''").select(*RESULT_COLUMNS)
 
 
 def sync_results(edits: DataFrame, stored: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -125,12 +128,9 @@ def sync_results(edits: DataFrame, stored: DataFrame, root: str, checkpoint: str
     return writer.start()
 
 
-def synced_results(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
-    """The newest results snapshot of a sync (the stored results if no batch ran)."""
-    snap = ResultSync(spark, root, stored).snapshot()
-    if snap is None:
-        return stored.filter("result != ''").select(*RESULT_KEY, "result").withColumn("last_seq", F.lit(None).cast("bigint"))
-    return snap
+def synced_results(spark: SparkSession, root: str, stored: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """The results of a sync after its newest batch, or after the one given (the stored results if no batch ran)."""
+    return ResultSync(spark, root, stored).current(batch_id)
 
 
 def synced_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Order selection, labels, pagination, sheet and notifications."""
 
+import csv
 import datetime as dt
+import os
+
+from pyspark.sql import functions as F
 
 from shedlab.operators import exports as X
 
@@ -121,9 +125,9 @@ def test_results_by_test(spark):
          ("panel", "Pied", "", "Pending"), ("main", "Albino", "Homozygous", "Complete"), ("panel", "Clown", "", "Pending")],
         "test_type string, test string, result string, state string",
     )
-    got = {(r.test_type, r.test): (r.tests, r.complete, r.pending, dict(r.results)) for r in X.results_by_test(status).collect()}
-    assert got == {("panel", "Pied"): (3, 2, 1, {"Negative": 2}), ("main", "Albino"): (1, 1, 0, {"Homozygous": 1}),
-                   ("panel", "Clown"): (1, 0, 1, {})}
+    got = {tuple(r) for r in X.results_by_test(status).collect()}
+    assert got == {("panel", "Pied", "Complete", "Negative", 2), ("panel", "Pied", "Pending", "", 1),
+                   ("main", "Albino", "Complete", "Homozygous", 1), ("panel", "Clown", "Pending", "", 1)}
 
 
 def test_label_sheets_show_each_label_in_order(spark, tmp_folder):
@@ -137,5 +141,16 @@ def test_label_sheets_show_each_label_in_order(spark, tmp_folder):
     assert "".join(label % i for i in range(5)) + X.PAGE_BREAK + label % 5 in first.html
     assert second.html.index("Albino &amp; Co") < second.html.index("<p></p><p>Requested Test: Sex</p><p></p>")
     X.write_documents(sheets, f"{tmp_folder}/html")
-    written = spark.read.text(f"{tmp_folder}/html", wholetext=True)
-    assert {r.order_id: r.value.strip() for r in written.collect()} == {1: first.html.strip(), 2: second.html.strip()}
+    X.write_documents(sheets, f"{tmp_folder}/html")  # as a task that is tried again does
+    assert sorted(os.listdir(f"{tmp_folder}/html")) == ["1.html", "2.html"]
+    for sheet in (first, second):
+        with open(f"{tmp_folder}/html/{sheet.order_id}.html", encoding="utf-8") as written:
+            assert written.read() == sheet.html
+
+
+def test_sheet_is_one_ordered_file(spark, tmp_folder):
+    df = spark.range(5000).select("id", F.concat(F.lit('say "hi", '), F.col("id")).alias("Known Genetics")).repartition(7).orderBy("id")
+    X.write_csv(df, f"{tmp_folder}/sheet.csv")
+    with open(f"{tmp_folder}/sheet.csv", newline="", encoding="utf-8") as sheet:
+        head, *rows = csv.reader(sheet)
+    assert head == ["id", "Known Genetics"] and rows == [[str(i), f'say "hi", {i}'] for i in range(5000)]

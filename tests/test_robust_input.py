@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shedlab.functions import phpserial, sqldump
 from shedlab.functions.text import sanitize_text
 from shedlab.operators import exports, pricing
-from shedlab.sources import dump, sheets
+from shedlab.sources import dump, files, sheets
 
 
 def test_nested_octets_are_removed_at_any_depth(spark):
@@ -38,7 +38,8 @@ def dump_lines(spark, bad):
     return spark.createDataFrame([*rows, (f"{names[0]}.sql", 1, "-- nothing"), (f"{names[1]}.sql", 2, bad)], "file_name string, line_no int, line string")
 
 
-@pytest.mark.parametrize("bad", ["INSERT INTO `x` VALUES (1,2,'a;", "INSERT INTO `x` VALUES ('k',2,'a','b');"])
+@pytest.mark.parametrize("bad", ["INSERT INTO `x` VALUES (1,2,'a;", "INSERT INTO `x` VALUES ('k',2,'a','b');", "INSERT INTO x VALUES (1,2,'a');",
+                                 "INSERT LOW_PRIORITY INTO x VALUES (1,2,'a','b');", "INSERT INTO x SET meta_id = 1;", "/* a note */ insert into x values"])
 def test_an_unreadable_insert_stops_the_load(spark, bad):
     assert dump.load_dump(dump_lines(spark, "SET x = 1;")).postmeta.count() == 1
     with pytest.raises(Exception, match="unreadable INSERT|without a key"):
@@ -49,6 +50,7 @@ def test_an_unreadable_insert_stops_the_load(spark, bad):
     ("INSERT INTO `x` VALUES (1,NULL,'a\\'b;','it''s'),\n ('2', -1.5, '', 'x');", True),
     ("insert ignore into x(a, b)values(1,2) on duplicate key update b = 3;", True),
     ("INSERT INTO x VALUES (1,2,'a');", False),
+    ("INSERT INTO `a table` VALUES (1,2,'a','b')", True),
     ("INSERT INTO x VALUES (1,2,'a','b') (2,2,'a','b');", False),
     ("INSERT INTO x VALUES (1,2,'a','b'),;", False),
     ("INSERT INTO x VALUES (9223372036854775808,2,'a','b');", False),
@@ -92,3 +94,25 @@ def test_sheet_headers_name_what_is_missing(spark):
     df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
     found = {r.file_name: (r.rejected, r.missing, r.data_lines) for r in sheets.sheet_headers(df).collect()}
     assert found["b"] == (True, "Unique ID, Result", 0) and found["c"] == (True, "Unique ID, Result", 1) and found["a"][2] == 1
+
+
+def test_quoted_table_names_may_hold_spaces(spark):
+    rows = dump.load_dump(dump_lines(spark, "/* a note */ INSERT INTO `my shop` (meta_value, meta_id) VALUES (1,2);")).postmeta
+    assert {(r.meta_id, r.meta_value) for r in rows.collect()} == {(1, "b"), (2, "1")}
+
+
+def test_dump_files_are_read_as_the_same_lines(spark, tmp_folder):
+    lines = dump_lines(spark, "INSERT INTO x VALUES (2,2,'\r','" + "long " * 3000 + "'),(1,9,'again','');").persist()
+    texts = lines.groupBy("file_name").agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("l"))
+    content = F.array_join(F.transform("l", lambda x: F.concat(x["line"], F.lit("\n"))), "")
+    assert files.write_files(texts.select(F.col("file_name").alias("name"), content.alias("content")), f"{tmp_folder}/dump") == 4
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # several parts for a file
+    try:
+        read = files.read_lines(spark, f"{tmp_folder}/dump").persist()
+        assert sorted(map(tuple, read.collect())) == sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    tuples = dump.insert_tuples(read).withColumn("store_table", dump.table_of("file_name"))
+    report = {r.file_name: tuple(r)[1:] for r in dump.file_report(files.file_names(spark, f"{tmp_folder}/dump"), tuples).collect()}
+    assert report["wc_orders_posts.sql"] == ("posts", 0, 0, 0) and report["wc_orders_postmeta.sql"] == ("postmeta", 2, 3, 2)

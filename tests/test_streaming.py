@@ -59,6 +59,20 @@ def test_a_late_edit_corrects_the_outcomes_after_it(spark, tmp_folder):
     assert [(r.item_id, r.result, r.last_seq) for r in S.synced_results(spark, tmp_folder, stored).collect()] == [(1, "New", 9)]
 
 
+def test_only_late_edits_need_the_log(spark, tmp_folder, monkeypatch):
+    stored = spark.createDataFrame([(1, "M", 1, 0, "Old")], "item_id bigint, kind string, specimen_no int, slot int, result string")
+    read = []
+    logged = S.ResultSync._logged
+    monkeypatch.setattr(S.ResultSync, "_logged", lambda self, keys, batch: read.append(batch) or logged(self, keys, batch))
+    sync = S.ResultSync(spark, tmp_folder, stored)
+    edits = [[(1, "New"), (2, "")], [(3, "Next")], [(5, "Next")], [(4, "Other")]]
+    for i, batch in enumerate(edits):
+        sync.apply_batch(spark.createDataFrame([(seq, None, 5, 1, "M", 1, 0, r) for seq, r in batch], S.EDIT_SCHEMA), i)
+    assert read == [3]
+    after = [[(r.result, r.last_seq) for r in sync.current(i).collect()] for i in range(4)]
+    assert after == [[], [("Next", 3)], [("Next", 3)], [("Next", 5)]]
+
+
 def test_debounce_stream_equals_batch(spark, data_dir, tmp_folder):
     base = os.path.join(data_dir, "sf0.001")
     edits = read_table(spark, base, "result_edits")

@@ -2,13 +2,14 @@
 
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shedlab.functions import text
 from shedlab.functions.phpserial import decode_calc, decode_panel, php_unserialize, serialize_calc, serialize_panel
-from shedlab.functions.sqldump import parse_insert
+from shedlab.functions.sqldump import DumpFormatError, read_insert
 from tests.helpers import ser_calc, ser_panel
 
 
@@ -87,12 +88,13 @@ def test_calc_round_trip(rows):
 
 def test_parse_insert_unescapes_values():
     sql = "INSERT INTO `wp_x` VALUES (1,'it''s','a\\\\b\\nc',NULL),(2,'',' x ',0);"
-    table, cols, rows = parse_insert(sql)
-    assert table == "wp_x" and cols is None
+    cols, rows = read_insert(sql, 4)
+    assert cols is None
     assert rows == [["1", "it's", "a\\b\nc", None], ["2", "", " x ", "0"]]
 
 
-def test_parse_insert_skips_other_statements():
-    assert parse_insert("-- comment\nDROP TABLE x;") is None
-    assert parse_insert("CREATE TABLE `x` (\n `a` int\n);") is None
-    assert parse_insert("-- note\nINSERT INTO t (`a`,`b`) VALUES (1,'x');")[1] == ["a", "b"]
+def test_only_whole_inserts_are_read():
+    assert read_insert("INSERT INTO t (`a`,`b`) VALUES (1,'x');", 4)[0] == ["a", "b"]
+    for text in ("DROP TABLE x;", "INSERT LOW_PRIORITY INTO t VALUES (1,2,3,4);", "INSERT INTO t SET a = 1;"):
+        with pytest.raises(DumpFormatError):
+            read_insert(text, 4)
