@@ -189,7 +189,7 @@ def save_item_meta(store: VersionedStore, updates: DataFrame) -> Version:
     """Sets ``updates`` in a stored item meta table; only the buckets of their items are read and written."""
     updates = written_table(updates, "item-meta")
     part = store.touched_by("itemmeta", updates)
-    return store.apply({"itemmeta": item_meta_change(part, updates, store.latest().highest["itemmeta"])})
+    return store.apply({"itemmeta": item_meta_change(part, updates, store.latest().highest.get("itemmeta", 0))})
 
 
 def serialized_payloads(df: DataFrame, columns: list[str], kind: str) -> DataFrame:

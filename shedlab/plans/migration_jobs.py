@@ -12,7 +12,7 @@ from shedlab.sources.dump import dump_errors, file_report, load_dump, staged_rec
 from shedlab.sources.files import file_names, read_lines
 from shedlab.plans.outputs import write_and_read
 from shedlab.sources.store import OrderStore, read_store, read_table, write_store
-from shedlab.sources.versions import VersionedStore
+from shedlab.sources.versions import VersionedStore, buckets_for
 
 
 def staged_store(spark: SparkSession, base: str) -> OrderStore:
@@ -162,7 +162,7 @@ def migrate_orders(spark: SparkSession, base: str) -> DataFrame:
 
 def _begin(result: M.Migration, folder: str) -> VersionedStore:
     store = VersionedStore(result.dest.posts.sparkSession, folder)
-    store.begin({**result.store.tables(), "post_map": result.post_map, "item_map": result.item_map})
+    store.begin({**result.store.tables(), "post_map": result.post_map, "item_map": result.item_map}, buckets_for(result.dest.postmeta))
     return store
 
 

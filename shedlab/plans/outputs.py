@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shedlab.operators import typed
 from shedlab.session import scratch_path
-from shedlab.sources.versions import VersionedStore
+from shedlab.sources.versions import VersionedStore, buckets_for
 
 
 def write_and_read(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def write_item_meta(itemmeta: DataFrame, updates: DataFrame, folder: str) -> Ver
     """Begin a store in ``folder`` with ``itemmeta`` and ``updates`` set in it.
     Later updates go through ``typed.save_item_meta``, which rewrites only what they touch."""
     store = VersionedStore(itemmeta.sparkSession, folder)
-    store.begin({"itemmeta": typed.set_item_meta(itemmeta, updates)})
+    store.begin({"itemmeta": typed.set_item_meta(itemmeta, updates)}, buckets_for(itemmeta))
     return store
 
 

@@ -49,11 +49,12 @@ def _width(file_name: str | Column) -> Column:
 
 def check_files(files: DataFrame) -> None:
     """Fails on a non-.sql file, a name that matches no table, or a table without any file."""
-    named = files.select("file_name").distinct().withColumn("store_table", table_of("file_name"))
-    wrong = named.filter(F.col("store_table").isNull() | ~F.lower("file_name").endswith(".sql")).orderBy("file_name").head(1)
+    table, is_sql = table_of("file_name"), F.lower("file_name").endswith(".sql")
+    found = files.groupBy(table.alias("store_table"), is_sql.alias("is_sql")).agg(F.min("file_name").alias("file_name")).collect()
+    wrong = sorted(r.file_name for r in found if not r.store_table or not r.is_sql)
     if wrong:
-        raise DumpRoutingError(f"not a .sql file of a known table: {wrong[0].file_name}")
-    missing = {t for t, _ in TABLE_ROUTES} - {r.store_table for r in named.select("store_table").distinct().collect()}
+        raise DumpRoutingError(f"not a .sql file of a known table: {wrong[0]}")
+    missing = {t for t, _ in TABLE_ROUTES} - {r.store_table for r in found}
     if missing:
         raise DumpRoutingError(f"no dump file for table(s): {', '.join(sorted(missing))}")
 

@@ -17,16 +17,16 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shedlab.schemas import ID_MAP, RESULT_STATE, STORE_KEYS, STORE_SCHEMAS
+from shedlab.schemas import ID_MAP, RESULT_STATE, STORE_SCHEMAS
 from shedlab.session import written_table
 from shedlab.sources.store import OrderStore
 
 #: The column that deals a table's rows to buckets.
 DEALT_BY = {"posts": "ID", "postmeta": "post_id", "items": "order_item_id", "itemmeta": "order_item_id", "post_map": "old_id", "item_map": "old_id", "results": "item_id"}
 SCHEMAS = {**STORE_SCHEMAS, "post_map": ID_MAP, "item_map": ID_MAP, "results": RESULT_STATE}
-IDS = {**DEALT_BY, **STORE_KEYS}
-#: Rows that a bucket should hold when a store is begun.
-BUCKET_ROWS = 1_000_000
+META = ("postmeta", "itemmeta")
+#: Rows that a bucket should hold when a store is begun, and the fewest buckets.
+BUCKET_ROWS, LEAST_BUCKETS = 1_000_000, 8
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,8 @@ class Change:
 
 @dataclass(frozen=True)
 class Version:
-    """Where each bucket of each table lies, how many there are, and the highest
-    ID of each table so far; a stream marks its versions with their batch."""
+    """Where each bucket of each table lies, how many there are, and the highest ID
+    that each meta table has had; a stream marks its versions with their batch."""
 
     number: int
     buckets: int
@@ -83,9 +83,8 @@ class VersionedStore:
         version = version or self.latest()
         return OrderStore(*(self.read(table, version) for table in ("posts", "postmeta", "items", "itemmeta")))
 
-    def begin(self, tables: dict[str, DataFrame], buckets: int | None = None) -> Version:
-        """Writes whole tables as the first version."""
-        buckets = buckets or max(df.count() for df in tables.values()) // BUCKET_ROWS + 1
+    def begin(self, tables: dict[str, DataFrame], buckets: int) -> Version:
+        """Writes whole tables as the first version; see :func:`buckets_for`."""
         return self._publish(self._next_number(), None, buckets, {table: (df, None) for table, df in tables.items()})
 
     def _next_number(self) -> int:
@@ -126,8 +125,9 @@ class VersionedStore:
             kept = {b: f for b, f in places.get(table, {}).items() if touched is not None and b not in touched}
             new = {int(n.partition("=")[2]): os.path.join(folder, n) for n in self._names(folder) if n.startswith("bucket=")}
             places[table] = kept | new
-            top = self.spark.read.schema(SCHEMAS[table]).parquet(*new.values()).agg(F.max(IDS[table])).first()[0] if new else None
-            highest[table] = max(highest.get(table, 0), top or 0)
+            if table in META and new:
+                top = self.spark.read.schema(SCHEMAS[table]).parquet(*new.values()).agg(F.max("meta_id")).first()[0]
+                highest[table] = max(highest.get(table, 0), top or 0)
         version = Version(number, buckets, places, highest, batch)
         self._write_list(version)
         return version
@@ -150,6 +150,11 @@ class VersionedStore:
         return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
 
 
+def buckets_for(table: DataFrame) -> int:
+    """How many buckets suit a store whose largest table is like this stored one."""
+    return max(LEAST_BUCKETS, table.count() // BUCKET_ROWS + 1)
+
+
 def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(buckets)).cast("int")
 
