@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shedlab import config as C
+from shedlab.functions.text import php_trim
+from shedlab.operators.components import connected_components
 from shedlab.operators.results import latest_uploads
 from shedlab.schemas import RESULT_KEY
+from shedlab.session import written_table
 
 GENOTYPES = tuple(r for r in C.GENOTYPE_RESULTS if r not in C.WORKFLOW_RESULTS)
 SEXES = tuple(r for r in C.SEX_RESULTS if r not in C.WORKFLOW_RESULTS)
@@ -111,3 +114,22 @@ def unoffered_corrections(corrections: DataFrame, decoded: DataFrame, catalog: D
     listed = legacy_options.filter("list = 'subtest'").select(F.lit("subtest").alias("item_type"), "value").distinct()
     known = checked.join(offered, ["item_type", "product_id", "value"], "left_anti")
     return known.join(listed, ["item_type", "value"], "left_anti").select("seq", "item_id", "item_type", "value")
+
+
+def link_customers(orders: DataFrame) -> DataFrame:
+    """All orders of one person across accounts and guest checkouts:
+    (order_id, customer_key, orders), where the key is the smallest order.
+
+    Orders belong together if they share an account or an email, also by way
+    of further orders.  Each is linked to the first order of its account and
+    of its email, so a customer with very many orders needs no more links than orders."""
+    email = F.lower(php_trim("email"))
+    keyed = written_table(orders.select("order_id", F.when(F.col("customer_id") > 0, F.col("customer_id")).alias("account"), F.when(email != "", email).alias("email")), "order-owners")
+
+    def first_of(owner: str) -> DataFrame:
+        known = keyed.filter(F.col(owner).isNotNull())
+        return known.join(known.groupBy(owner).agg(F.min("order_id").alias("first")), owner).select("order_id", "first")
+
+    roots = connected_components(first_of("account").unionByName(first_of("email")), "order_id", "first")
+    found = keyed.join(roots, keyed.order_id == roots.node, "left").select("order_id", F.coalesce("root", "order_id").alias("customer_key"))
+    return found.join(found.groupBy("customer_key").agg(F.count("*").alias("orders")), "customer_key").select("order_id", "customer_key", "orders")

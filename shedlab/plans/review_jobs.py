@@ -45,6 +45,11 @@ def conflicting_results(spark: SparkSession, base: str) -> DataFrame:
     return reviews.conflicting_results(shop.orders, shop.norm.specimens(), shop.status())
 
 
+def link_customers(spark: SparkSession, base: str) -> DataFrame:
+    """All orders of one person across accounts and guest checkouts."""
+    return reviews.link_customers(typed.read_typed_orders(read_store(spark, base)))
+
+
 def resample_requests(spark: SparkSession, base: str) -> DataFrame:
     """Specimens of which the customer must send a new or missing sample."""
     shop = _Shop(spark, base)

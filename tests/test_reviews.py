@@ -77,3 +77,9 @@ def test_unoffered_corrections(spark):
     catalog = spark.createDataFrame([(5, ["Pied"])], "product_id bigint, tests array<string>")
     legacy = spark.createDataFrame([("subtest", "Clown"), ("maintest", "Pied")], "list string, value string")
     assert rows(reviews.unoffered_corrections(corrections, decoded, catalog, legacy)) == [(2, 1, "tests", "pied"), (4, 2, "subtest", "Pied")]
+
+
+def test_link_customers(spark):
+    owners = [(1, 7, "A@x.test "), (2, 0, "a@x.test"), (3, 7, "b@x.test"), (4, 8, "B@X.test"), (5, 8, None), (6, 0, None), (7, 0, " "), (8, None, "c@x.test"), (9, 9, "É@x.test"), (10, 0, "é@x.test")]
+    found = rows(reviews.link_customers(spark.createDataFrame(owners, "order_id bigint, customer_id bigint, email string")))
+    assert sorted(found) == [(i, 1, 5) for i in range(1, 6)] + [(6, 6, 1), (7, 7, 1), (8, 8, 1), (9, 9, 2), (10, 9, 2)]
