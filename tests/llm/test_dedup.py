@@ -5,7 +5,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from shedlab.llm import components, line_runs, passages, simhash
+from shedlab.llm import line_runs, passages, simhash
+from shedlab.operators import components
 
 DOCS = "doc_id bigint, text string, extra string"
 
