@@ -98,8 +98,7 @@ def dense_number(df: DataFrame, order: Sequence[str], bucket: Column | None, out
     bucket (``None``), rows are range-partitioned on ``order`` (boundaries
     from a sample, so partitions are balanced when ``order`` is unique) and
     the partition is the bucket.
-    They are written once, as a second sample could cut them elsewhere. They are
-    written once, as a second sample could cut them elsewhere.
+    They are written once, as a second sample could cut them elsewhere.
     """
     order = _cols(order)
     if bucket is None:
