@@ -87,7 +87,12 @@ def latest_uploads(classified: DataFrame, skip_blank: bool = False) -> DataFrame
 def import_results(stored: DataFrame, classified: DataFrame, skip_blank: bool = False) -> DataFrame:
     """Upsert uploads into the stored results (a blank upload writes '' unless
     ``skip_blank``).  ``stored`` is one row per key (``current_results``)."""
-    up = latest_uploads(classified, skip_blank).withColumnRenamed("result", "up_result")
+    return with_uploads(stored, latest_uploads(classified, skip_blank))
+
+
+def with_uploads(stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The results of both, each one row per key; where both have one, the upload's."""
+    up = uploads.select(*RESULT_KEY, F.col("result").alias("up_result"))
     cur = stored.select(*RESULT_KEY, F.col("result").alias("st_result"))
     joined = up.join(cur, RESULT_KEY, "full")
     return joined.select(

@@ -10,6 +10,7 @@ from shedlab.operators import results as R
 from shedlab.session import scratch_path
 from shedlab.sources.store import read_store, read_table
 from shedlab.streaming import edits as S
+from shedlab.streaming.uploads import SheetImport
 
 EDITS_FILE = "result_edits.parquet"
 
@@ -25,6 +26,14 @@ def stream_result_sync(spark: SparkSession, base: str) -> DataFrame:
     return S.synced_results(spark, os.path.join(root, "state"), stored)
 
 
+def import_sheet_folder(spark: SparkSession, base: str, uploaded: str) -> DataFrame:
+    """Import all result sheets in the folder ``uploaded`` into the stored
+    results, and return what each sheet brought."""
+    sheets = SheetImport(spark, scratch_path(spark, "sheet-import"), read_store(spark, base).itemmeta)
+    sheets.start(uploaded).awaitTermination()
+    return sheets.report()
+
+
 def stream_debounced_edits(spark: SparkSession, base: str, lateness: str = "6 hours") -> DataFrame:
     """Debounce the edit table consumed as a stream; bursts still open when
     the table has been consumed are closed at the end."""

@@ -79,3 +79,9 @@ RESULT_STATE = T.StructType([
     T.StructField("last_seq", T.LongType()),
     T.StructField("applied_seq", T.LongType()),
 ])
+# The uploaded row that a result comes from.
+UPLOAD_STATE = T.StructType([
+    *RESULT_STATE.fields[:5],
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+])

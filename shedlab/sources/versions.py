@@ -17,13 +17,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shedlab.schemas import ID_MAP, RESULT_STATE, STORE_SCHEMAS
+from shedlab.schemas import ID_MAP, RESULT_STATE, STORE_SCHEMAS, UPLOAD_STATE
 from shedlab.session import written_table
 from shedlab.sources.store import OrderStore
 
 #: The column that deals a table's rows to buckets.
-DEALT_BY = {"posts": "ID", "postmeta": "post_id", "items": "order_item_id", "itemmeta": "order_item_id", "post_map": "old_id", "item_map": "old_id", "results": "item_id"}
-SCHEMAS = {**STORE_SCHEMAS, "post_map": ID_MAP, "item_map": ID_MAP, "results": RESULT_STATE}
+DEALT_BY = {"posts": "ID", "postmeta": "post_id", "items": "order_item_id", "itemmeta": "order_item_id", "post_map": "old_id", "item_map": "old_id", "results": "item_id", "uploads": "item_id"}
+SCHEMAS = {**STORE_SCHEMAS, "post_map": ID_MAP, "item_map": ID_MAP, "results": RESULT_STATE, "uploads": UPLOAD_STATE}
 META = ("postmeta", "itemmeta")
 #: Rows that a bucket should hold when a store is begun, and the fewest buckets.
 BUCKET_ROWS, LEAST_BUCKETS = 1_000_000, 8
