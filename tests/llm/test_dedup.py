@@ -1,8 +1,11 @@
 """Duplicate finding against brute force.  All texts are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from shedlab.llm import line_runs, passages, simhash
@@ -32,6 +35,16 @@ def test_bk_forest_finds_every_near_fingerprint():
     assert found == {(i, j) for i, j in np.argwhere((apart <= 2) & (tree[:, None] == tree[None, :])).tolist()}
 
 
+@pytest.mark.parametrize("text", ["", None, " \t", "One", "one two", "A b\x0bC d a b c", "é É\u00a0x y z", "same " * 9])
+def test_fingerprints_equal_a_count_of_every_bit(text):
+    words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", words) if w]
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    assert simhash.text_fingerprint(text, 3) == expected
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TREE_SIZE", 8)  # several trees for one shard
     rng = random.Random(3)

@@ -1,6 +1,7 @@
 """Formatting, mixing, packing, search and audits: round trips, exact sums and
 brute force.  All texts, chats and pages are made up for the tests."""
 
+import hashlib
 import os
 import random
 
@@ -29,6 +30,22 @@ def test_chat_examples_can_be_read_back(spark):
     assert masked == [tricky.replace(r"<\\|", r"<\\\|").replace(r"<\|s", r"<\\|s").replace("<|e", r"<\|e"), "", "", ""]
 
 
+def test_conversation_digests_equal_the_stored_turns(spark):
+    rng = random.Random(5)
+    texts = [None, "", "a b", r"<|end|>", r"<\|text|> <|", "\n", "é日", "\\"]
+    rows = [(c, t, rng.choice(["user", "assistant", "system", None]), rng.choice(texts)) for c in range(40) for t in range(rng.randrange(1, 7))]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = {r.conv_id: r for r in chat.conversation_digests(chat.training_examples(turns.repartition(3))).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert set(found) == set(range(40))
+    for c, r in found.items():
+        said = [(role or "", text or "") for conv, _, role, text in rows if conv == c]
+        loss = "".join(text for role, text in said if role == "assistant")
+        assert (r.n_turns, r.turns_sha256) == (len(said), digest("".join(f"{role}\n{text}\n" for role, text in said)))
+        assert (r.loss_chars, r.loss_sha256) == (len(loss), digest(loss))
+    assert not chat.conversation_digests(chat.training_examples(turns.limit(0))).count()
+
+
 def test_mix_takes_exactly_the_budgets(spark):
     rng = random.Random(1)
     rows = [(i, rng.choice(["a", "b", "c", "é", None]), rng.randrange(0, 50)) for i in range(3000)] + [(9000, "tiny", 10), (9001, "empty", 0), (9002, "a", None)]
