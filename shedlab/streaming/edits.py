@@ -39,12 +39,13 @@ def key_bucket():
 
 
 def edit_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Edits arriving as Parquet files in ``folder`` (only names matching ``file_glob``)."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.option("pathGlobFilter", file_glob)
+    """Edits arriving as Parquet in ``folder``: what ``file_glob`` names there may be files or, like a stored table, folders of files."""
+    # In braces even a plain name is a pattern; a stream takes a path without one for a folder.
+    found = os.path.join(folder, f"{{{file_glob}}}")
+    reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.schema(schema).parquet(folder).select(*EDIT_COLUMNS)
+    return reader.schema(spark.read.parquet(found).schema).parquet(found).select(*EDIT_COLUMNS)
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:

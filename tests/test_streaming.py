@@ -86,3 +86,15 @@ def test_debounce_stream_equals_batch(spark, data_dir, tmp_folder):
     got = sorted(map(tuple, S.close_open_bursts(edits, spark.read.parquet(sink)).collect()))
     want = sorted(map(tuple, R.debounce_edits(edits).select(*R.RESULT_KEY, "seq", "ts", "result", "edits").collect()))
     assert got == want
+
+
+def test_an_edit_table_may_be_a_file_or_a_folder(spark, data_dir, tmp_folder):
+    base = os.path.join(data_dir, "sf0.001")
+    read_table(spark, base, "result_edits").repartition(3).write.parquet(os.path.join(tmp_folder, "result_edits.parquet"))
+    want = read_table(spark, base, "result_edits").select("seq", "result").collect()
+    for number, folder in enumerate((base, tmp_folder)):
+        stream = S.edit_stream(spark, folder, "result_edits.parquet").select("seq", "result")
+        out = os.path.join(tmp_folder, f"out-{number}")
+        writer = stream.writeStream.option("checkpointLocation", os.path.join(tmp_folder, f"ckpt-{number}"))
+        writer.trigger(availableNow=True).format("parquet").start(out).awaitTermination()
+        assert sorted(spark.read.parquet(out).collect()) == sorted(want)
