@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from shedlab.operators import results as R
+from shedlab.plans.stream_jobs import stream_result_sync
 from shedlab.sources.store import read_store, read_table
 from shedlab.streaming import edits as S
 
@@ -98,3 +99,11 @@ def test_an_edit_table_may_be_a_file_or_a_folder(spark, data_dir, tmp_folder):
         writer = stream.writeStream.option("checkpointLocation", os.path.join(tmp_folder, f"ckpt-{number}"))
         writer.trigger(availableNow=True).format("parquet").start(out).awaitTermination()
         assert sorted(spark.read.parquet(out).collect()) == sorted(want)
+
+
+def test_results_are_synced_from_tables_stored_as_folders(spark, data_dir, tmp_folder):
+    base = os.path.join(data_dir, "sf0.001")
+    for name in ("posts", "postmeta", "order_items", "order_itemmeta", "result_edits"):
+        read_table(spark, base, name).repartition(2).write.parquet(os.path.join(tmp_folder, f"{name}.parquet"))
+    want = R.apply_result_edits(read_table(spark, base, "result_edits"), R.current_results(read_store(spark, base).itemmeta))
+    assert sorted(stream_result_sync(spark, tmp_folder).collect()) == sorted(want.collect())
