@@ -1,5 +1,6 @@
 """Input that must neither end a job nor get lost.  All of it is made up for the tests."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,15 @@ def test_dump_files_are_read_as_the_same_lines(spark, tmp_folder):
     tuples = dump.insert_tuples(read).withColumn("store_table", dump.table_of("file_name"))
     report = {r.file_name: tuple(r)[1:] for r in dump.file_report(files.file_names(spark, f"{tmp_folder}/dump"), tuples).collect()}
     assert report["wc_orders_posts.sql"] == ("posts", 0, 0, 0) and report["wc_orders_postmeta.sql"] == ("postmeta", 2, 3, 2)
+
+
+def test_the_rows_of_many_statements_come_in_small_batches():
+    """A task must not hold the rows of all statements that it is handed at once."""
+    value = "x" * 1000
+    text = "INSERT INTO t VALUES " + ",".join(f"({i},'{value}')" for i in range(100)) + ";"
+    names = ["file_name", "stmt_no", "text", "width"]
+    given = pa.RecordBatch.from_arrays([pa.array(c) for c in (["a.sql"] * 50, range(50), [text] * 50, [2] * 50)], names=names)
+    batches = list(sqldump.tuple_batches(iter([given])))
+    assert max(b.num_rows for b in batches) <= 1100
+    rows = [(r["stmt_no"], r["tuple_no"], r["fields"]) for b in batches for r in b.to_pylist()]
+    assert rows == [(s, i, [str(i), value]) for s in range(50) for i in range(100)]
