@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shedlab.operators import results as R
 from shedlab.sources import sheets
-from shedlab.sources.files import write_files
+from shedlab.sources.files import read_lines, write_files, write_lines
 from shedlab.sources.store import read_store, read_table
 from shedlab.streaming.uploads import SheetImport
 from tests.helpers import store
@@ -69,3 +69,15 @@ def test_files_give_the_results_of_the_batch_import(spark, data_dir, tmp_folder)
     assert sorted(map(tuple, sheet_import.results().collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     total = sheet_import.report().agg(F.sum("accepted"), F.sum("rejected"), F.sum("ignored"), F.sum("in_force")).first()
     assert tuple(total) == (*R.import_summary(classified).first(), expected.filter("source = 'upload'").count())
+
+
+def test_lines_are_written_as_files_in_their_order(spark, tmp_folder):
+    rows = [(f"{name}.txt", no, f"{name} Zeile {no} ü" if no % 7 else "") for name in "abc" for no in range(1, 3001)]
+    conf = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, 100)  # a file spans many batches
+    try:
+        assert write_lines(spark.createDataFrame(rows[::-1], "file_name string, line_no int, line string").repartition(5), f"{tmp_folder}/in") == 3
+    finally:
+        spark.conf.set(conf, before)
+    assert sorted(map(tuple, read_lines(spark, f"{tmp_folder}/in").collect())) == rows
